@@ -91,27 +91,22 @@ def parse_observed_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("text", parse_time(F.col("text")).alias("observed_at"))
 
 
-def floor_to_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     times = parse_observed_at(spark, data_dir).where(F.col("observed_at").isNotNull())
     return times.select("observed_at").distinct().select(
         "observed_at", floor_to_day("observed_at").alias("period_start")
     )
 
 
-def location_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.coordinate_hashes(exports(spark, data_dir).station_rows())
 
 
-def location_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, METRICS)
     return report.label_pairs(m).select("latitude", "longitude", "location_label")
 
 
-def tag_source_file_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = exports(spark, data_dir).observation_lines(only_usable=True)
-    return obs.select("source_file", "line_no")
-
-
 # -------------------------------------------------------------- transform
 
 

@@ -150,6 +150,7 @@ class ExportCatalog:
     layout: DataFrame
     width: int
     layout_bytes: int
+    _stations: tuple[DataFrame, int] | None = None
 
     # ------------------------------------------------------------------ build
     @classmethod
@@ -457,6 +458,11 @@ class ExportCatalog:
         """Station rows of usable files, one per ``(source_file, location_id)``
         (the first line wins if a station line was resent), persisted and
         measured so the join with observations can broadcast them safely."""
+        if self._stations is None:
+            self._stations = self._join_stations()
+        return self._stations
+
+    def _join_stations(self) -> tuple[DataFrame, int]:
         st = self.station_rows(only_usable=True).where(F.col("location_id").isNotNull())
         first = st.groupBy("source_file", "location_id").agg(F.min("line_no").alias("line_no"))
         st = st.join(first, ["source_file", "location_id", "line_no"], "left_semi")
