@@ -117,3 +117,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def computed_once(c):
+    """Mark a derived column so the optimizer keeps it computed once.
+
+    The optimizer pushes filters through projections and inlines projected
+    expressions into their consumers; for a parsed field that means parsing
+    again for every filter or lambda that reads it.  Neither happens through
+    a non-deterministic expression, and ``spark_partition_id() >= 0`` is
+    always true, so wrapping a column in it changes no value."""
+    return F.when(F.spark_partition_id() >= 0, c)

@@ -33,7 +33,7 @@ from stationlake.functions import (
     parse_time,
 )
 from stationlake.functions.payload import json_key, json_member, json_object, payload_members
-from stationlake.session import join_small, measured_bytes, persist_small, spread_small_input
+from stationlake.session import computed_once, join_small, measured_bytes, persist_small, spread_small_input
 
 # Column roles and the header names that can play them, first present wins.
 ROLE_CANDIDATES: dict[str, list[str]] = {
@@ -125,11 +125,7 @@ def with_fields(df: DataFrame, width: int, line: str = "line", out: str = "field
     schema = ", ".join(f"c{i} string" for i in range(1, width + 1))
     parsed = df.withColumn("_csv", F.from_csv(F.col(line), schema, _CSV_OPTIONS))
     arr = F.array(*[F.nullif(F.col("_csv")[f"c{i}"], F.lit("")) for i in range(1, width + 1)])
-    # ``spark_partition_id() >= 0`` is always true but not deterministic, which
-    # stops the optimizer from inlining the parser into filters and lambdas
-    # that read single fields (it would otherwise re-parse the line per use).
-    fenced = F.when(F.spark_partition_id() >= 0, arr)
-    return parsed.withColumn(out, fenced).drop("_csv")
+    return parsed.withColumn(out, computed_once(arr)).drop("_csv")
 
 
 def field(fields: Column, position: Column) -> Column:
@@ -156,7 +152,6 @@ class ExportCatalog:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "ExportCatalog":
         spark = lines.sparkSession
-        lines = spread_small_input(lines)
         cl = clean_lines(lines)
         blank = F.col("line") == ""
 
@@ -302,7 +297,9 @@ class ExportCatalog:
 
     def _with_layout(self, cols: list[str], condition: str) -> DataFrame:
         small = self.layout.where(condition).select("file_name", *cols)
-        return join_small(self.spark, clean_lines(self.lines), small, "file_name", "inner", self.layout_bytes)
+        # Parsing is the heavy pass: a small input is spread over all cores.
+        lines = clean_lines(spread_small_input(self.lines))
+        return join_small(self.spark, lines, small, "file_name", "inner", self.layout_bytes)
 
     # --------------------------------------------------------- station rows
     def station_rows(self, only_usable: bool = False) -> DataFrame:
@@ -444,9 +441,9 @@ class ExportCatalog:
         return numbers.select(
             "source_file",
             "line_no",
-            F.when(F.col("implicit_id"), F.lit(0).cast("long"))
-            .otherwise(id_from_number(F.col("id_number")))
-            .alias("location_id"),
+            computed_once(
+                F.when(F.col("implicit_id"), F.lit(0).cast("long")).otherwise(id_from_number(F.col("id_number")))
+            ).alias("location_id"),
             "observed_at",
             "temperature",
             "precipitation",
