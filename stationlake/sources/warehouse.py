@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
+TAG_PREFIX = "_TAG_"
 _VERSION = re.compile(r"^v=(\d+)$")
 REPORT_SCHEMA = (
     "period_start timestamp_ntz, period_level string, latitude double, longitude double, "
@@ -91,7 +92,17 @@ class Warehouse:
             raise FileNotFoundError(f"table {table} has no version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write_version(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def last_tag(self, table: str) -> int:
+        """The tag (a streaming batch id) of the current version, or -1."""
+        v = self.versions(table)
+        if not v:
+            return -1
+        tags = [n for n in list_names(self.spark, f"{self.table_dir(table)}/v={v[-1]}") if n.startswith(TAG_PREFIX)]
+        return int(tags[0][len(TAG_PREFIX):]) if tags else -1
+
+    def write_version(
+        self, table: str, df: DataFrame, partition_by: list[str] | None = None, tag: int | None = None
+    ) -> str:
         """Write ``df`` as the next version and commit it.  ``df`` may read
         the current version: the new one goes to a new folder.  A folder left
         by a stopped writer is never reused -- the next version number is
@@ -104,6 +115,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if tag is not None:
+            touch(self.spark, f"{path}/{TAG_PREFIX}{int(tag)}")
         touch(self.spark, f"{path}/{COMMIT_MARKER}")
         return path
 
