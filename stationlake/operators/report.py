@@ -142,3 +142,75 @@ def shared_labels(metrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
     )
     return agg.where(F.col("station_count") >= 2)
+
+
+# Reference SQL (DuckDB dialect) stating what the report queries return over
+# the stored ``climate_metrics_staging`` table; the tests compare with it.
+_LABELLED_SQL = """
+    SELECT *, printf('%.3f', latitude) || ', ' || printf('%.3f', longitude) AS location_label
+    FROM climate_metrics_staging
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+_TIES_ASC = (
+    "latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, location_id ASC NULLS FIRST, "
+    "elevation ASC NULLS FIRST, timezone ASC NULLS FIRST, timezone_abbreviation ASC NULLS FIRST"
+)
+_TIES_DESC = (
+    "latitude DESC NULLS LAST, longitude DESC NULLS LAST, location_id DESC NULLS LAST, "
+    "elevation DESC NULLS LAST, timezone DESC NULLS LAST, timezone_abbreviation DESC NULLS LAST"
+)
+LOCATION_LABEL_SQL = f"""
+SELECT DISTINCT latitude, longitude, location_label FROM ({_LABELLED_SQL})
+"""
+LIST_LOCATIONS_SQL = f"""
+SELECT location_label, row_number() OVER (ORDER BY location_label) AS position
+FROM (SELECT DISTINCT location_label FROM ({_LABELLED_SQL}))
+"""
+LOCATION_REPORT_SUMMARY_SQL = f"""
+SELECT location_label, period_start AS latest_day, avg_temperature AS latest_avg_temperature,
+       total_precipitation AS latest_total_precipitation, row_count
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_label ORDER BY period_start DESC, {_TIES_DESC}) AS rn,
+           count(*) OVER (PARTITION BY location_label) AS row_count
+    FROM ({_LABELLED_SQL})
+) WHERE rn = 1
+"""
+LATEST_DAY_KPIS_SQL = f"""
+SELECT location_label, latest_day, latest_avg_temperature, latest_total_precipitation
+FROM ({LOCATION_REPORT_SUMMARY_SQL})
+"""
+FORMAT_KPIS_SQL = f"""
+SELECT location_label,
+       printf('%.1f', latest_avg_temperature) || ' °C' AS temperature_text,
+       printf('%.1f', latest_total_precipitation) || ' мм' AS precipitation_text,
+       CAST(row_count AS VARCHAR) AS count_text
+FROM ({LOCATION_REPORT_SUMMARY_SQL})
+"""
+METRIC_SERIES_SQL = f"""
+SELECT location_label,
+       row_number() OVER (PARTITION BY location_label ORDER BY period_start ASC, {_TIES_ASC}) AS position,
+       period_start, avg_temperature, total_precipitation
+FROM ({_LABELLED_SQL})
+"""
+LOCATION_DETAIL_SQL = f"""
+SELECT location_label,
+       row_number() OVER (PARTITION BY location_label ORDER BY period_start DESC, {_TIES_ASC}) AS position,
+       period_start, location_id, latitude, longitude, elevation, timezone, timezone_abbreviation,
+       avg_temperature, total_precipitation, period_level
+FROM ({_LABELLED_SQL})
+"""
+FILTER_LOCATION_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+pick AS (SELECT location_label FROM l GROUP BY 1 ORDER BY count(*) DESC, location_label LIMIT 1)
+SELECT location_label, period_start, location_id, latitude, longitude, elevation, timezone,
+       timezone_abbreviation, avg_temperature, total_precipitation, period_level
+FROM l WHERE location_label = (SELECT location_label FROM pick)
+"""
+SHARED_LABELS_SQL = f"""
+SELECT location_label, count(DISTINCT (latitude, longitude)) AS station_count, count(*) AS row_count
+FROM ({_LABELLED_SQL}) GROUP BY 1 HAVING count(DISTINCT (latitude, longitude)) >= 2
+"""
+SCAN_METRICS_TABLE_SQL = """
+SELECT period_start, period_level, latitude, longitude, avg_temperature, total_precipitation
+FROM climate_metrics_staging
+"""

@@ -147,6 +147,7 @@ class ExportCatalog:
     width: int
     layout_bytes: int
     _stations: tuple[DataFrame, int] | None = None
+    _station_rows: DataFrame | None = None
 
     # ------------------------------------------------------------------ build
     @classmethod
@@ -304,8 +305,16 @@ class ExportCatalog:
     # --------------------------------------------------------- station rows
     def station_rows(self, only_usable: bool = False) -> DataFrame:
         """One row per station line of every export file with a station
-        section: typed roles, the coordinate hash and the raw field array."""
-        cond = "usable" if only_usable else "has_station_rows"
+        section: typed roles, the coordinate hash, the station part of the
+        raw payload and the coordinate texts.  Station rows are the small
+        side of every join, so they are computed once and kept."""
+        if self._station_rows is None:
+            self._station_rows = persist_small(self._parse_station_rows())
+        rows = self._station_rows
+        return rows.where("usable") if only_usable else rows
+
+    def _parse_station_rows(self) -> DataFrame:
+        cond = "has_station_rows"
         cols = [f"st_{r}" for r in LOCATION_ROLES] + [
             "st_utc_offset",
             "first_blank",

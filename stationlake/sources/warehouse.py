@@ -101,7 +101,12 @@ class Warehouse:
         return int(tags[0][len(TAG_PREFIX):]) if tags else -1
 
     def write_version(
-        self, table: str, df: DataFrame, partition_by: list[str] | None = None, tag: int | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        tag: int | None = None,
+        commit: bool = True,
     ) -> str:
         """Write ``df`` as the next version and commit it.  ``df`` may read
         the current version: the new one goes to a new folder.  A folder left
@@ -115,10 +120,15 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if commit:
+            self.commit(path, tag)
+        return path
+
+    def commit(self, path: str, tag: int | None = None) -> None:
+        """Make a written version current (its files are all in place)."""
         if tag is not None:
             touch(self.spark, f"{path}/{TAG_PREFIX}{int(tag)}")
         touch(self.spark, f"{path}/{COMMIT_MARKER}")
-        return path
 
 
 def scan_metrics_table(spark: SparkSession, path: str) -> DataFrame:
