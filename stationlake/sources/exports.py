@@ -146,6 +146,7 @@ class ExportCatalog:
     layout: DataFrame
     width: int
     layout_bytes: int
+    station_lines: DataFrame
     _stations: tuple[DataFrame, int] | None = None
     _station_rows: DataFrame | None = None
 
@@ -166,33 +167,46 @@ class ExportCatalog:
         first = persist_small(first)
 
         # Pass 2: with the boundary known, the observation header (first
-        # non-blank line after it) and the size of the station section.
+        # non-blank line after it) per file, and -- from the same scan -- the
+        # station lines themselves.  Each station line is its own group (key
+        # = its line number); every other line of a file folds into group 0,
+        # which partial aggregation reduces to one row per file and task.
+        # Station sections are the small part of a file, so the output is
+        # small and later steps never scan all lines for stations again.
         bounds = first.where(F.col("first_blank").isNotNull()).select("file_name", "first_blank")
         bounds_bytes = measured_bytes(bounds)
         after = (F.col("line_no") > F.col("first_blank")) & ~blank
         in_station = (F.col("line_no") > 1) & (F.col("line_no") < F.col("first_blank"))
         second = (
             join_small(spark, cl, bounds, "file_name", "inner", bounds_bytes)
-            .groupBy("file_name")
+            .groupBy("file_name", F.when(in_station, F.col("line_no")).otherwise(F.lit(0)).alias("part"))
             .agg(
                 F.min(F.when(after, F.struct("line_no", "line"))).alias("obs"),
-                F.coalesce(F.sum(F.when(in_station, F.octet_length("line"))), F.lit(0)).alias("station_bytes"),
-            )
-            .select(
-                "file_name",
-                F.col("obs.line_no").alias("obs_header_line"),
-                F.col("obs.line").alias("obs_header"),
-                "station_bytes",
+                F.max(F.when(in_station, F.col("line"))).alias("station_line"),
             )
         )
-        layout = first.join(second, "file_name", "left")
+        second = persist_small(second)
+        station_lines = second.where(F.col("part") > 0).select(
+            "file_name", F.col("part").alias("line_no"), F.col("station_line").alias("line")
+        )
+        per_file = second.groupBy("file_name").agg(
+            F.min("obs").alias("obs"),
+            F.coalesce(F.sum(F.octet_length("station_line")), F.lit(0)).alias("station_bytes"),
+        )
+        per_file = per_file.select(
+            "file_name",
+            F.col("obs.line_no").alias("obs_header_line"),
+            F.col("obs.line").alias("obs_header"),
+            "station_bytes",
+        )
+        layout = first.join(per_file, "file_name", "left")
         layout = cls._resolve(layout)
         layout = persist_small(layout)
         widths = layout.agg(
             F.max(F.greatest(F.size("station_fields"), F.coalesce(F.size("obs_fields"), F.lit(0))))
         ).first()[0]
         width = max(int(widths or 1), 1)
-        return cls(spark, lines, layout, width, measured_bytes(layout.select("file_name")))
+        return cls(spark, lines, layout, width, measured_bytes(layout.select("file_name")), station_lines)
 
     @staticmethod
     def _resolve(layout: DataFrame) -> DataFrame:
@@ -323,9 +337,8 @@ class ExportCatalog:
             "payload_station_keys",
             "payload_station_num",
         ]
-        df = self._with_layout(cols, cond).where(
-            (F.col("line_no") > 1) & (F.col("line_no") < F.col("first_blank"))
-        )
+        small = self.layout.where(cond).select("file_name", *cols)
+        df = self.station_lines.join(small, "file_name")
         df = with_fields(df, self.width)
 
         def fv(role: str) -> Column:
