@@ -1,18 +1,28 @@
-"""Read-only jobs over a data folder: scans, transforms, anomalies,
-profiles, reports and audits.  Each takes ``(spark, data_dir)``."""
+"""Jobs over a data folder: scans, transforms, anomalies, profiles, reports
+and audits.  Each takes ``(spark, data_dir)``.  The anomaly, profile and
+quarantine jobs also write their output (by default into a new folder under
+the session's checkpoint root)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import floor_to_day, parse_number, parse_time
 from stationlake.operators import anomalies, facts, metrics, profile, quality, report, stations, upsert
 from stationlake.plans.tables import LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
-from stationlake.session import join_small
+from stationlake.session import join_small, work_folder
 from stationlake.sources.exports import ExportCatalog, clean_lines, split_header, with_fields
 from stationlake.sources.warehouse import scan_metrics_table as _scan_metrics_table
 
+log = logging.getLogger(__name__)
+
+ANOMALIES_OUTPUT = "daily_temperature_anomalies.parquet"
+PROFILE_OUTPUT = "profile_describe.csv"
+QUARANTINE_OUTPUT = "skipped_files.parquet"
+
 
 def require_measures(catalog: ExportCatalog) -> None:
     """The anomaly job needs a usable file with both measure columns."""
@@ -180,12 +190,23 @@ def flag_anomalies(spark: SparkSession, data_dir: str, threshold: float = anomal
     return scored.select("raw_location_hash", "period_start", "is_temperature_anomaly")
 
 
-def daily_anomalies(spark: SparkSession, data_dir: str, threshold: float = anomalies.DEFAULT_THRESHOLD) -> DataFrame:
+def scored_days(spark: SparkSession, data_dir: str, threshold: float = anomalies.DEFAULT_THRESHOLD) -> DataFrame:
+    """All scored station-days (lazy; nothing is written)."""
     cat = exports(spark, data_dir)
     require_measures(cat)
     return anomalies.daily_anomalies(cat.attached(), threshold=threshold)
 
 
+def daily_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = anomalies.DEFAULT_THRESHOLD, output: str | None = None
+) -> DataFrame:
+    """The anomaly job: score every station-day and overwrite the anomalies
+    output (Parquet) with all of them, flagged or not; returns the output."""
+    path = output or f"{work_folder(spark, 'anomalies')}/{ANOMALIES_OUTPUT}"
+    scored_days(spark, data_dir, threshold).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def daily_anomalies_by_local_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations keyed by the file-local id, pooling every file's station
     with the same id -- the grouping of the original anomaly job."""
@@ -196,7 +217,7 @@ def daily_anomalies_by_local_id(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unusual_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the flagged station-days, with station coordinates."""
-    flagged = daily_anomalies(spark, data_dir).where("is_temperature_anomaly")
+    flagged = scored_days(spark, data_dir).where("is_temperature_anomaly")
     locs = transform_locations(spark, data_dir).select("raw_location_hash", "latitude", "longitude")
     return flagged.join(locs, "raw_location_hash", "left").select(
         "raw_location_hash",
@@ -221,6 +242,24 @@ def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_profile_columns(exports(spark, data_dir))
 
 
+def sample_profile(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = profile.DEFAULT_FRACTION,
+    seed: int = profile.DEFAULT_SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """The profile job: profile a keyed sample of observation rows, replace
+    the profile CSV (one file with a header, a ``stat`` column then one
+    column per profiled column) and return the profile, one row per column."""
+    cat = exports(spark, data_dir)
+    prof = profile.sample_profile(cat, fraction, seed).persist()
+    columns = sorted(r["column_name"] for r in profile.profiled_columns(cat).collect())
+    path = output or f"{work_folder(spark, 'profile')}/{PROFILE_OUTPUT}"
+    profile.wide_profile(prof, columns).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return prof
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.sampled_rows(exports(spark, data_dir))
 
@@ -272,8 +311,16 @@ def shared_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- audits
 
 
-def skipped_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.skipped_files(exports(spark, data_dir))
+def skipped_file_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the unusable delivered files, with reasons, as a quarantine
+    table, log each one, and return the table."""
+    skipped = quality.skipped_files(exports(spark, data_dir))
+    path = output or f"{work_folder(spark, 'quarantine')}/{QUARANTINE_OUTPUT}"
+    skipped.write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
+    for row in out.toLocalIterator():
+        log.warning("skipped %s (%s, %d lines)", row["file_name"], row["reason"], row["line_count"])
+    return out
 
 
 def header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +372,7 @@ def resolve_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_with_warehouse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = daily_anomalies(spark, data_dir)
+    scored = scored_days(spark, data_dir)
     locs = upserted_locations(spark, data_dir).select("raw_location_hash", "location_id", "latitude", "longitude")
     out = scored.join(locs, "raw_location_hash", "left")
     return out.select(
