@@ -208,11 +208,14 @@ def daily_anomalies(
 
 
 def daily_anomalies_by_local_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations keyed by the file-local id, pooling every file's station
-    with the same id -- the grouping of the original anomaly job."""
+    """Stations keyed by the id written in each observation row, pooling
+    every file's station with the same id -- the grouping of the original
+    anomaly job.  Rows with no written id (files without an id column) do
+    not count."""
     cat = exports(spark, data_dir)
     require_measures(cat)
-    return anomalies.daily_anomalies(cat.observations(), key="location_id")
+    rows = cat.observations().drop("location_id").withColumnRenamed("written_id", "location_id")
+    return anomalies.daily_anomalies(rows, key="location_id")
 
 
 def unusual_station_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -466,6 +466,7 @@ class ExportCatalog:
             computed_once(
                 F.when(F.col("implicit_id"), F.lit(0).cast("long")).otherwise(id_from_number(F.col("id_number")))
             ).alias("location_id"),
+            id_from_number(F.col("id_number")).alias("written_id"),
             "observed_at",
             "temperature",
             "precipitation",

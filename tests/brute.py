@@ -194,6 +194,7 @@ class Exports:
                             "line_no": n,
                             "texts": texts,
                             "location_id": 0 if lay["implicit"] else ident(texts["location_id"]),
+                            "written_id": ident(texts["location_id"]),
                             "observed_at": when(texts["time"]),
                             "temperature": number(texts["temperature"]),
                             "precipitation": number(texts["precipitation"]),
@@ -242,11 +243,12 @@ def daily_metrics(ex: Exports):
 
 def daily_anomalies(ex: Exports, key="raw_location_hash", threshold=2.5):
     source = ex.attached() if key == "raw_location_hash" else ex.observation_rows()
+    field = key if key == "raw_location_hash" else "written_id"
     groups = defaultdict(list)
     for r in source:
-        if r["observed_at"] is None or r[key] is None:
+        if r["observed_at"] is None or r[field] is None:
             continue
-        groups[(r[key], r["observed_at"].replace(hour=0, minute=0, second=0))].append(r)
+        groups[(r[field], r["observed_at"].replace(hour=0, minute=0, second=0))].append(r)
     daily = {}
     for k, rs in groups.items():
         temps = [r["temperature"] for r in rs if r["temperature"] is not None]

@@ -76,7 +76,7 @@ def test_local_ids_are_per_file(spark):
         {"a.csv": _station_file([1.0, 2.0], lat=1.0), "b.csv": _station_file([5.0, 9.0], lat=3.0)},
     )
     by_hash = anomalies.daily_anomalies(cat.attached()).select("raw_location_hash").distinct().count()
-    by_id = anomalies.daily_anomalies(cat.observations(), key="location_id").select("location_id").distinct().count()
+    by_id = anomalies.daily_anomalies(cat.observations(), key="written_id").select("written_id").distinct().count()
     assert (by_hash, by_id) == (2, 1)
 
 
