@@ -120,8 +120,12 @@ def coordinate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- transform
 
 
-def transform_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_metrics(exports(spark, data_dir).attached())
+def transform_daily_metrics(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """Daily metrics of every usable export file.  ``compat`` gives the
+    original ETL's answer: stations matched only in the first file holding
+    them, and rows with any NULL key column dropped."""
+    cat = exports(spark, data_dir)
+    return metrics.daily_metrics(cat.attached(first_file_only=compat), every_key_required=compat)
 
 
 def transform_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -489,11 +489,22 @@ class ExportCatalog:
         st = persist_small(st.drop("usable", "lat_text", "lon_text"))
         return st, measured_bytes(st)
 
-    def attached(self, keep_fields: bool = False) -> DataFrame:
+    def attached(self, keep_fields: bool = False, first_file_only: bool = False) -> DataFrame:
         """Every observation row of a usable file with its station row of the
-        same file and id; station columns are NULL when there is none."""
+        same file and id; station columns are NULL when there is none.
+
+        ``first_file_only`` reproduces the original ETL, which de-duplicated
+        stations by hash before this join: a station's rows in any file but
+        the first (by name) find no station and drop out of the metrics."""
         obs = self.observations(keep_fields=keep_fields)
         st, st_bytes = self.stations_for_join()
+        if first_file_only:
+            first = st.groupBy("raw_location_hash").agg(F.min(F.struct("source_file", "line_no")).alias("f"))
+            st = st.join(
+                first.select(F.col("f.source_file").alias("source_file"), F.col("f.line_no").alias("line_no")),
+                ["source_file", "line_no"],
+                "left_semi",
+            )
         st = st.select(
             "source_file",
             "location_id",

@@ -191,3 +191,20 @@ def test_sample_is_keyed_and_nested(spark):
     }
     assert small == want
     assert len(profile.sampled_rows(cat, 1.0).collect()) == 400
+
+
+def test_compat_modes_lose_what_the_original_lost(spark):
+    from stationlake.operators import metrics as m
+
+    one = _station_file([1.0, 2.0], lat=1.0)
+    # The same station delivered again in a later file, under another local
+    # id and on other days; neither file has an elevation column.
+    again = (
+        "location_id,latitude,longitude\n4,1.0,2.0\n\nlocation_id,time,temperature,precipitation\n"
+        "4,2024-02-01T12:00,5.0,0\n4,2024-02-02T12:00,6.0,0"
+    )
+    files = {"a.csv": one, "b.csv": again}
+    cat = catalog(spark, files)
+    assert m.daily_metrics(cat.attached()).count() == 4
+    assert m.daily_metrics(cat.attached(first_file_only=True)).count() == 2
+    assert m.daily_metrics(cat.attached(), every_key_required=True).count() == 0
