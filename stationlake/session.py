@@ -65,14 +65,12 @@ def fits_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
 
 
 def measured_bytes(df: DataFrame, per_row_overhead: int = 64) -> int:
-    """Measure a (small, already persisted) DataFrame: string bytes plus a
-    fixed overhead per row.  One aggregate; nothing but the number reaches the
-    driver."""
-    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    size = F.lit(per_row_overhead).cast("long")
-    for c in text_cols:
-        size = size + F.coalesce(F.octet_length(F.col(c)), F.lit(0)).cast("long")
-    row = df.agg(F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
+    """Measure a (small, already persisted) DataFrame: the bytes of each row
+    written as JSON plus a fixed overhead per row, an estimate that errs high
+    for the broadcast copy whatever the column types.  One aggregate; only
+    the number reaches the driver."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).cast("long")
+    row = df.agg(F.coalesce(F.sum(size + F.lit(per_row_overhead)), F.lit(0)).alias("b")).first()
     return int(row["b"])
 
 

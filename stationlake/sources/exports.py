@@ -28,7 +28,6 @@ from stationlake.functions import (
     id_from_number,
     location_hash,
     normalize_name,
-    parse_id,
     parse_number,
     parse_time,
 )
@@ -71,6 +70,21 @@ SKIP_REASONS = [
     "no_measure_role",
 ]
 
+# Layout columns that the line passes join to every line (the broadcast side).
+_PER_LINE_LAYOUT = [
+    "first_blank",
+    "obs_header_line",
+    "implicit_id",
+    "usable",
+    "ob_location_id",
+    "ob_time",
+    "ob_temperature",
+    "ob_precipitation",
+    "payload_obs_keys",
+    "payload_obs_num",
+    "obs_names",
+]
+
 # Splits a header on commas outside double quotes (headers are short lines).
 _HEADER_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
@@ -206,7 +220,8 @@ class ExportCatalog:
             F.max(F.greatest(F.size("station_fields"), F.coalesce(F.size("obs_fields"), F.lit(0))))
         ).first()[0]
         width = max(int(widths or 1), 1)
-        return cls(spark, lines, layout, width, measured_bytes(layout.select("file_name")), station_lines)
+        layout_bytes = measured_bytes(layout.select("file_name", *_PER_LINE_LAYOUT))
+        return cls(spark, lines, layout, width, layout_bytes, station_lines)
 
     @staticmethod
     def _resolve(layout: DataFrame) -> DataFrame:
