@@ -116,11 +116,11 @@ def sample_profile(catalog: ExportCatalog, fraction: float = DEFAULT_FRACTION, s
     )
 
 
-def approx_profile_columns(catalog: ExportCatalog, rsd: float = 0.01) -> DataFrame:
+def approx_profile_columns(catalog: ExportCatalog, rsd: float = 0.005) -> DataFrame:
     """Exact non-NULL counts and HyperLogLog distinct counts per column.
 
     Only one small sketch per column and partition is shuffled.  At
-    ``rsd = 0.01`` a 5% error is five standard errors away; small counts are
+    ``rsd = 0.005`` a 5% error is ten standard errors away; small counts are
     close to exact.  The estimate is clamped to ``[min(1, count), count]``.
     """
     cells = profile_cells(catalog)

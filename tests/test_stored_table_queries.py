@@ -73,3 +73,14 @@ def test_scan_metrics_table_unreadable(spark, tmp_path):
     df = jobs.scan_metrics_table(spark, str(tmp_path / "missing"))
     assert df.count() == 0
     assert df.columns == ["period_start", "period_level", "latitude", "longitude", "avg_temperature", "total_precipitation"]
+
+
+def test_approx_profile_within_stated_error(spark, data):
+    d, _ = data
+    exact = {r.column_name: (r["count"], r["unique"]) for r in jobs.profile_columns(spark, d).collect()}
+    approx = {r.column_name: (r["count"], r["approx_unique"]) for r in jobs.approx_profile_columns(spark, d).collect()}
+    assert set(exact) == set(approx)
+    for c, (n, u) in exact.items():
+        an, au = approx[c]
+        assert an == n and au <= n and (au == 0) == (n == 0), c
+        assert abs(au - u) <= (1 if u < 20 else 0.05 * u), (c, u, au)
