@@ -106,14 +106,16 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Give a small input (fewer scan splits than cores) one partition per
     core.  Large inputs already have many splits and are left alone, so this
-    never adds a shuffle at scale."""
+    never adds a shuffle at scale.  With ``keys`` the rows are hash
+    partitioned on them, which is deterministic on retry without the sort a
+    round-robin repartition needs."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 

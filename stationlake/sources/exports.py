@@ -328,7 +328,7 @@ class ExportCatalog:
     def _with_layout(self, cols: list[str], condition: str) -> DataFrame:
         small = self.layout.where(condition).select("file_name", *cols)
         # Parsing is the heavy pass: a small input is spread over all cores.
-        lines = clean_lines(spread_small_input(self.lines))
+        lines = clean_lines(spread_small_input(self.lines, ["file_name", "line_no"]))
         return join_small(self.spark, lines, small, "file_name", "inner", self.layout_bytes)
 
     # --------------------------------------------------------- station rows
