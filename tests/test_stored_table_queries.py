@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from stationlake.operators import facts, report
+from stationlake.operators import facts, quality, report
 from stationlake.plans import jobs
 
-TABLES = ["climate_metrics_staging", "raw_climate", "locations"]
+TABLES = ["climate_metrics_staging", "raw_climate", "locations", "export_lines"]
 CASES = [
     ("location_label", jobs.coordinate_labels, report.LOCATION_LABEL_SQL),
     ("list_locations", jobs.list_locations, report.LIST_LOCATIONS_SQL),
@@ -24,6 +24,7 @@ CASES = [
     ("shared_labels", jobs.shared_labels, report.SHARED_LABELS_SQL),
     ("scan_metrics_table", jobs.scan_metrics_table, report.SCAN_METRICS_TABLE_SQL),
     ("daily_metrics_from_raw_climate", jobs.daily_metrics_from_raw_climate, facts.DAILY_METRICS_FROM_RAW_CLIMATE_SQL),
+    ("discover_files", jobs.discover_files, quality.DISCOVER_FILES_SQL),
 ]
 
 
