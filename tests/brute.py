@@ -315,3 +315,65 @@ def raw_payloads(ex: Exports):
                 payload[name] = v
         out[(r["source_file"], r["line_no"])] = (r["raw_location_hash"], r["observed_at"], payload)
     return out
+
+
+MISSING = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
+
+
+def profile(ex: Exports):
+    values = defaultdict(lambda: defaultdict(int))
+    columns = set()
+    for f, lay in ex.layout.items():
+        if lay["usable"]:
+            columns.update(lay["on"])
+    for o in ex.observation_rows():
+        for i, name in enumerate(o["_on"]):
+            v = o["_row"][i] if i < len(o["_row"]) else None
+            if v is None or v in MISSING:
+                continue
+            values[name][v] += 1
+    out = {}
+    for c in columns:
+        counts = values.get(c, {})
+        if not counts:
+            out[c] = (0, 0, None, None)
+            continue
+        top = min(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))
+        out[c] = (sum(counts.values()), len(counts), top[0], top[1])
+    return out
+
+
+def file_quality(ex: Exports):
+    out = {}
+    rows = defaultdict(list)
+    for r in ex.attached():
+        rows[r["source_file"]].append(r)
+    for f, lay in ex.layout.items():
+        if not lay["usable"]:
+            continue
+        rs = rows.get(f, [])
+        out[f] = (
+            len(rs),
+            sum(r["observed_at"] is None for r in rs),
+            sum(r["texts"]["temperature"] is not None and r["temperature"] is None for r in rs),
+            sum(r["texts"]["precipitation"] is not None and r["precipitation"] is None for r in rs),
+            sum(r["_station"] is None for r in rs),
+            len(rs) - len({r["line"] for r in rs}),
+            lay["b"] - 2,
+        )
+    return out
+
+
+def duplicates(ex: Exports):
+    groups = defaultdict(list)
+    for r in ex.attached():
+        if r["raw_location_hash"] is not None and r["observed_at"] is not None:
+            groups[(r["raw_location_hash"], r["observed_at"])].append(r)
+    return {
+        k: (len(v), len({r["source_file"] for r in v}), len({r["temperature"] for r in v if r["temperature"] is not None}))
+        for k, v in groups.items()
+        if len(v) >= 2
+    }

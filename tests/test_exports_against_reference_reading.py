@@ -2,6 +2,7 @@
 same tables (tests/brute.py), on the odd table set and on sf0.01."""
 
 import json
+from collections import defaultdict
 import os
 
 import pytest
@@ -121,3 +122,42 @@ def test_raw_series_payloads(spark, case):
         g = got[k]
         assert (g.raw_location_hash, g.observed_at) == (h, t), k
         assert json.loads(g.payload) == payload, k
+
+
+def test_profile_columns(spark, case):
+    d, ex = case
+    got = {r.column_name: (r["count"], r["unique"], r["top"], r["freq"]) for r in jobs.profile_columns(spark, d).collect()}
+    assert got == brute.profile(ex)
+
+
+def test_file_quality_summary(spark, case):
+    d, ex = case
+    got = {
+        r.source_file: (r.observation_rows, r.bad_time, r.bad_temperature, r.bad_precipitation, r.no_station,
+                        r.repeated_lines, r.station_rows)
+        for r in jobs.file_quality_summary(spark, d).collect()
+    }
+    assert got == brute.file_quality(ex)
+
+
+def test_duplicate_observations(spark, case):
+    d, ex = case
+    got = {
+        (r.raw_location_hash, r.observed_at): (r.row_count, r.file_count, r.temperature_values)
+        for r in jobs.duplicate_observations(spark, d).collect()
+    }
+    assert got == brute.duplicates(ex)
+
+
+def test_header_catalog(spark, case):
+    d, ex = case
+    want = defaultdict(int)
+    for f, lay in ex.layout.items():
+        if not f.endswith(".csv"):
+            continue
+        if lay["station_header"] is not None:
+            want[("station", lay["station_header"])] += 1
+        if lay["obs_header"] is not None:
+            want[("observation", lay["obs_header"])] += 1
+    got = {(r.section, r.header): r.file_count for r in jobs.header_catalog(spark, d).collect()}
+    assert got == dict(want)
