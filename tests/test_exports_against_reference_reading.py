@@ -161,3 +161,77 @@ def test_header_catalog(spark, case):
             want[("observation", lay["obs_header"])] += 1
     got = {(r.section, r.header): r.file_count for r in jobs.header_catalog(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_station_coverage(spark, case):
+    d, ex = case
+    stations = [s for s in ex.station_rows(only_usable=True) if s["raw_location_hash"] is not None]
+    obs = [r for r in ex.attached() if r["raw_location_hash"] is not None and r["observed_at"] is not None]
+    want = {}
+    for h in {s["raw_location_hash"] for s in stations}:
+        mine = [s for s in stations if s["raw_location_hash"] == h]
+        days = [r["observed_at"].date() for r in obs if r["raw_location_hash"] == h]
+        want[h] = (
+            len({s["source_file"] for s in mine}),
+            len({(s["source_file"], s["location_id"]) for s in mine}),
+            min(days) if days else None,
+            max(days) if days else None,
+            len(set(days)),
+            len(days),
+        )
+    got = {
+        r.raw_location_hash: (
+            r.file_count, r.local_id_count,
+            r.first_day.date() if r.first_day else None, r.last_day.date() if r.last_day else None,
+            r.day_count, r.observation_rows,
+        )
+        for r in jobs.station_coverage(spark, d).collect()
+    }
+    assert got == want
+
+
+def test_text_readers(spark, case):
+    d, ex = case
+    texts = [o["texts"] for o in ex.observation_rows(only_usable=False)]
+    nums = {t[k] for t in texts for k in ("temperature", "precipitation") if t[k] is not None}
+    got = {r.text: r.value for r in jobs.coerce_numeric(spark, d).collect()}
+    assert got == {t: brute.number(t) for t in nums}
+    times = {t["time"] for t in texts if t["time"] is not None}
+    got = {r.text: r.observed_at for r in jobs.parse_observed_at(spark, d).collect()}
+    assert got == {t: brute.when(t) for t in times}
+
+
+def test_header_names_and_roles(spark, case):
+    d, ex = case
+    raw = set()
+    roles = set()
+    for f, lay in ex.layout.items():
+        if not f.endswith(".csv"):
+            continue
+        for section, header, names in (
+            ("station", lay["station_header"], lay["sn"]),
+            ("observation", lay["obs_header"], lay["on"]),
+        ):
+            if header is None:
+                continue
+            raw.update(brute.fields(header) or [""])
+            if len(set(names)) == len(names):
+                for role in brute.ROLES:
+                    p = brute.role_pos(names, role)
+                    if p is not None:
+                        roles.add((f, section, role, names[p]))
+    got = {r.raw_name: r.normalised_name for r in jobs.normalize_columns(spark, d).collect()}
+    assert got == {n: brute.normalise(n) for n in raw}
+    got = {(r.file_name, r.section, r.role, r.column_name) for r in jobs.resolve_columns(spark, d).collect()}
+    assert got == roles
+
+
+def test_flat_csv_cells(spark, case):
+    d, ex = case
+    want = 0
+    for f, lines in ex.files.items():
+        if not f.endswith(".csv"):
+            continue
+        header = brute.fields(lines[0][1]) or [""]
+        want += len(header) * sum(1 for n, t in lines[1:] if t != "")
+    assert jobs.scan_flat_csv(spark, d).count() == want
