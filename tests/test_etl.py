@@ -75,3 +75,23 @@ def test_append_adds_the_batch_again(spark, d):
     assert after.count() == before + jobs.resolve_location_ids(spark, d).count()
     payload = json.loads(after.where("id > 0").first().payload)
     assert isinstance(payload, dict)
+
+
+def test_profile_job_writes_one_wide_csv(spark, d, tmp_path):
+    out = str(tmp_path / "profile.csv")
+    prof = {r.column_name: r for r in jobs.sample_profile(spark, d, output=out).collect()}
+    parts = [p for p in os.listdir(out) if p.endswith(".csv")]
+    assert len(parts) == 1
+    wide = spark.read.option("header", True).csv(out).collect()
+    assert [r["stat"] for r in wide] == ["count", "unique", "top", "freq"]
+    by_stat = {r["stat"]: r for r in wide}
+    for name, r in prof.items():
+        assert by_stat["count"][name] == str(r["count"])
+        assert by_stat["unique"][name] == str(r["unique"])
+
+
+def test_anomaly_job_overwrites_its_output(spark, d, tmp_path):
+    out = str(tmp_path / "anomalies.parquet")
+    first = jobs.daily_anomalies(spark, d, output=out).count()
+    again = jobs.daily_anomalies(spark, d, output=out).count()
+    assert first == again == jobs.scored_days(spark, d).count()
