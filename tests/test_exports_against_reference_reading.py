@@ -235,3 +235,25 @@ def test_flat_csv_cells(spark, case):
         header = brute.fields(lines[0][1]) or [""]
         want += len(header) * sum(1 for n, t in lines[1:] if t != "")
     assert jobs.scan_flat_csv(spark, d).count() == want
+
+
+def test_location_changes(spark, case):
+    import pyarrow.parquet as pq
+
+    d, ex = case
+    incoming = brute.transform_locations(ex)
+    want = {}
+    for s in pq.read_table(os.path.join(d, "locations.parquet")).to_pylist():
+        h = s["raw_location_hash"] or brute.coord_hash(s["latitude"], s["longitude"])
+        new = incoming.get(h)
+        if new is None:
+            continue
+        for f in ("elevation", "timezone", "timezone_abbreviation"):
+            if s[f] != new[f]:
+                text = (lambda v: None if v is None else repr(float(v))) if f == "elevation" else (lambda v: v)
+                want[(s["location_id"], f)] = (h, text(s[f]), text(new[f]))
+    got = {
+        (r.location_id, r.field): (r.raw_location_hash, r.old_value, r.new_value)
+        for r in jobs.location_changes(spark, d).collect()
+    }
+    assert got == want
