@@ -257,3 +257,34 @@ def test_location_changes(spark, case):
         for r in jobs.location_changes(spark, d).collect()
     }
     assert got == want
+
+
+def test_upserted_locations(spark, case):
+    import pyarrow.parquet as pq
+
+    d, ex = case
+    incoming = brute.transform_locations(ex)
+    stored = pq.read_table(os.path.join(d, "locations.parquet")).to_pylist()
+    want = {}
+    seen = set()
+    for s in stored:
+        h = s["raw_location_hash"] or brute.coord_hash(s["latitude"], s["longitude"])
+        row = dict(s, raw_location_hash=h)
+        if h in incoming:
+            seen.add(h)
+            for f in ("elevation", "timezone", "timezone_abbreviation"):
+                row[f] = incoming[h][f]
+        want[s["location_id"]] = row
+    top = max(s["location_id"] for s in stored)
+    for i, h in enumerate(sorted(set(incoming) - seen), start=1):
+        n = incoming[h]
+        want[top + i] = {
+            "location_id": top + i, "latitude": n["latitude"], "longitude": n["longitude"],
+            "elevation": n["elevation"], "timezone": n["timezone"],
+            "timezone_abbreviation": n["timezone_abbreviation"], "raw_location_hash": h,
+        }
+    got = {r.location_id: r.asDict() for r in jobs.upserted_locations(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in ("latitude", "longitude", "elevation", "timezone", "timezone_abbreviation", "raw_location_hash"):
+            assert got[k][c] == w[c], (k, c)
