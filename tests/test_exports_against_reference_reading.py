@@ -288,3 +288,16 @@ def test_upserted_locations(spark, case):
     for k, w in want.items():
         for c in ("latitude", "longitude", "elevation", "timezone", "timezone_abbreviation", "raw_location_hash"):
             assert got[k][c] == w[c], (k, c)
+
+
+def test_sample_rows(spark, case):
+    import hashlib
+
+    d, ex = case
+    want = {
+        (o["source_file"], o["line_no"])
+        for o in ex.observation_rows()
+        if int(hashlib.md5(f"42:{o['source_file']}:{o['line_no']}".encode()).hexdigest()[:8], 16) < 0.1 * 2**32
+    }
+    got = {(r.source_file, r.line_no) for r in jobs.sample_rows(spark, d).collect()}
+    assert got == want
