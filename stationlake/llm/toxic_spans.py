@@ -10,10 +10,10 @@ of toxic tokens they expect gives a document's score.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from string import punctuation
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from stationlake.llm.words import hash_words, mixed, pieces, text_buffer
 from stationlake.session import spread_small_input
 
 #: Labelled documents that a model is fitted on at most, taken by hash of the id.
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 2000
+FEATURES = 1 << 21  # features are numbered by hash, so a model has a fixed size
 SEGMENT = 64  # tokens of a training sequence
 ROUNDS = 60
 REMEMBERED = 700_000
@@ -43,11 +44,12 @@ def tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(LOWER).split()
 
 
-def features(word: bytes) -> list[str]:
+def features(word: bytes) -> list[int]:
     """Beginnings of two to seven letters, ends of three and four, the whole word."""
     own = word.decode(errors="replace")
     size = len(own)
-    return [f"^{own[:k]}" for k in range(2, min(7, size) + 1)] + [f"{own[-k:]}$" for k in (3, 4) if size > k] + [f"^{own}$"]
+    parts = [f"^{own[:k]}" for k in range(2, min(7, size) + 1)] + [f"{own[-k:]}$" for k in (3, 4) if size > k] + [f"^{own}$"]
+    return [crc32(part.encode()) % FEATURES for part in parts]
 
 
 def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -77,14 +79,14 @@ def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.nd
 
 
 class Model(NamedTuple):
-    weights: dict[str, float]
+    weights: np.ndarray
     bias: float
     moves: np.ndarray
     slope: float
     shift: float
 
     def emission(self, word: bytes) -> float:
-        return self.bias + sum(self.weights.get(f, 0.0) for f in features(word))
+        return self.bias + sum(map(self.weights.__getitem__, features(word)))
 
 
 def originals(texts: list[list[bytes]]) -> np.ndarray:
@@ -101,55 +103,54 @@ def originals(texts: list[list[bytes]]) -> np.ndarray:
     return kept
 
 
-def label_tokens(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
-    """Words that count as toxic in toxic texts: those with a feature that is
-    found there far more often than chance explains, and almost nowhere else.
-    Copies of a text are no further evidence."""
-    seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    of = {word: features(word) for word in set().union(*texts)} if texts else {}
-    for text, label, new in zip(texts, toxic.tolist(), originals(texts), strict=True):
-        for feature in {f for word in set(text if new else []) for f in of[word]}:
-            seen[feature][label] += 1
-    share = toxic.mean()
-    chance = np.log(1 + sum(a + b > 2 for a, b in seen.values())) + 1
-    marked = {f for f, (clean, bad) in seen.items() if bad >= 0.95 * (clean + bad) and bad * -np.log(share) > chance}
-    return {word for word, own in of.items() if marked.intersection(own)}
+def toxic_words(texts: list[np.ndarray], toxic: np.ndarray, feature: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which words count as toxic in toxic texts: those with a feature that is
+    found there far more often than chance explains, and almost nowhere else."""
+    seen = np.zeros((2, FEATURES), np.int32)
+    ends = np.append(starts[1:], len(feature))
+    for text, label in zip(texts, toxic.tolist(), strict=True):
+        own = np.unique(text)
+        if len(own):
+            seen[label, np.unique(np.concatenate([feature[a:b] for a, b in zip(starts[own], ends[own], strict=True)]))] += 1
+    every = seen.sum(axis=0)
+    chance = np.log(1 + (every > 2).sum()) + 1
+    marked = (seen[1] >= 0.95 * every) & (seen[1] * -np.log(toxic.mean()) > chance)
+    return np.logical_or.reduceat(marked[feature], starts)
 
 
 def fit(texts: list[list[bytes]], toxic: np.ndarray, tagged: list[np.ndarray] | None = None) -> Model:
     """Learn from texts whose tokens are ``tagged`` (1 toxic), or from labels of
-    whole texts.  Without both labels every score is the share of toxic ones."""
+    whole texts, where copies of a text are no further evidence.  Without both
+    labels, or any word, every score is the share of toxic texts."""
     share = float(toxic.mean()) if len(toxic) else 0.0
-    if share in (0.0, 1.0):
-        return Model({}, -30.0, np.ones((2, 2)), 0.0, np.log((share + 1e-9) / (1 - share + 1e-9)))
-    bad = label_tokens(texts, toxic) if tagged is None else set()
+    if share in (0.0, 1.0) or not any(texts):
+        return Model(np.zeros(FEATURES, np.float32), -30.0, np.ones((2, 2)), 0.0, np.log((share + 1e-9) / (1 - share + 1e-9)))
     words = {word: k for k, word in enumerate(dict.fromkeys(w for text in texts for w in text))}
-    own = [features(word) for word in words]
-    names = {f: k for k, f in enumerate(dict.fromkeys(f for fs in own for f in fs))}
-    feature = np.array([names[f] for fs in own for f in fs])
-    starts = np.concatenate([[0], np.cumsum([len(fs) for fs in own])[:-1]])
-    spread = np.repeat(np.arange(len(own)), [len(fs) for fs in own])
+    counts = np.fromiter((len(features(word)) for word in words), np.int64, len(words))
+    feature = np.fromiter((f for word in words for f in features(word)), np.int32, counts.sum())
+    starts, spread = np.cumsum(counts) - counts, np.repeat(np.arange(len(words)), counts)
     sizes = np.array([len(text) for text in texts])
     first = np.concatenate([[0], np.cumsum(sizes)])
     token = np.fromiter((words[w] for text in texts for w in text), np.int64, first[-1])
     if tagged is None:
-        is_bad = np.fromiter((w in bad for w in words), bool, len(words))
-        tags = (is_bad[token] & np.repeat(toxic, sizes).astype(bool)).astype(float)
+        new = originals(texts)
+        own = [token[a:b] if fresh else token[:0] for a, b, fresh in zip(first[:-1], first[1:], new, strict=True)]
+        tags = (toxic_words(own, toxic, feature, starts)[token] & np.repeat(toxic, sizes).astype(bool)).astype(float)
     else:
         tags = np.concatenate(tagged).astype(float)
     cuts = np.unique(np.concatenate([first, *[np.arange(a, b, SEGMENT) for a, b in zip(first[:-1], first[1:], strict=True)]]).astype(np.int64))
     inner = np.ones(len(token), bool)
     inner[cuts[:-1]] = False  # tokens with one before them in their sequence
     here = np.flatnonzero(inner)
-    weights, bias, moves = np.zeros(len(names)), UNKNOWN, np.zeros((2, 2))
-    seen = {"w": np.full(len(names), 1e-8), "m": np.full((2, 2), 1e-8)}
+    weights, bias, moves = np.zeros(FEATURES), UNKNOWN, np.zeros((2, 2))
+    seen = {"w": np.full(FEATURES, 1e-8), "m": np.full((2, 2), 1e-8)}
     pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
     for _ in range(ROUNDS):
         score = bias + np.add.reduceat(weights[feature], starts)
         found = marginals(score[token], cuts, np.exp(moves))
-        error = np.bincount(token, tags - found, len(own))
+        error = np.bincount(token, tags - found, len(words))
         # Steps by AdaGrad; tag pairs are compared as if neighbours were independent.
-        for name, slope in (("w", np.bincount(feature, error[spread], len(names)) - 0.01 * weights), ("m", pairs(tags[here - 1], tags[here]) - pairs(found[here - 1], found[here]))):
+        for name, slope in (("w", np.bincount(feature, error[spread], FEATURES) - 0.01 * weights), ("m", pairs(tags[here - 1], tags[here]) - pairs(found[here - 1], found[here]))):
             seen[name] = seen[name] + slope**2
             change = 0.5 * slope / np.sqrt(seen[name])
             if name == "w":
@@ -158,7 +159,7 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, tagged: list[np.ndarray] |
                 moves = np.clip(moves + change, -3, 3)
     expected = np.add.reduceat(np.append(marginals(score[token], first, np.exp(moves)), 0), first[:-1]) * (sizes > 0)
     slope, shift = fit_logistic(np.log(expected + 1e-3), toxic)
-    return Model({f: float(weights[k]) for f, k in names.items() if abs(weights[k]) > 1e-4}, bias, np.exp(moves), slope, shift)
+    return Model(weights.astype(np.float32), bias, np.exp(moves), slope, shift)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -212,7 +213,7 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     NULL and empty texts have the score of a text without toxic words; repeated
     rows and NULL ids are kept; other columns are not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # as large as the sample's vocabulary
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # 8 MB for any input
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = Emissions(shared.value), shared.value
