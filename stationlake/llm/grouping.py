@@ -1,9 +1,9 @@
 """Groups of alike items, from buckets that alike items tend to share.
 
-No step lists all pairs of a bucket.  Each round tests every member against two
-members of its bucket, joins the links found into groups, and goes on only in
-buckets that still hold several groups, with two other members.  Links and
-groups stay in tables; none is sent to the driver.
+No step lists all pairs of a large bucket.  Each round tests its members against
+a few of them, joins the links found into groups, and goes on only in buckets
+that still hold several groups.  Links and groups stay in tables; none is sent
+to the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.storage import join_measured, saved
 
+SMALL = 12  # members of a bucket whose pairs are all compared
+PIVOTS = 4  # members that each round compares a larger bucket with
+
 
 def components(links: DataFrame) -> DataFrame:
     """``item`` and ``group_id`` (the smallest item of its connected component)
@@ -38,36 +41,35 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with two items at least, and how many ``members`` it has."""
+    several = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return saved(buckets.join(several, "bucket"), "buckets")
+
+
 def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups of the items in ``buckets`` (columns ``bucket`` and ``item``).
+    """Groups of the items (whole numbers) in ``buckets``: ``item``, ``group_id``.
 
     ``linked`` takes distinct pairs ``a`` < ``b`` and returns those that are
-    alike.  Rounds end when one finds no further link.  Items without a link are
-    not in the result.
+    alike.  Small buckets are compared in full at once.  In larger ones every
+    member is compared with a few, and again with others as long as that joins
+    groups.  Items without a link are not in the result.
     """
-    schema = buckets.select(F.col("item").alias("a"), F.col("item").alias("b"))
-    links = tested = saved(schema.limit(0), "no-links")
-    groups = schema.toDF("item", "group_id").limit(0)
+    small, large = buckets.where(F.col("members") <= SMALL), buckets.where(F.col("members") > SMALL)
+    pairs = small.select("bucket", F.col("item").alias("a")).join(small.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
+    groups = saved(buckets.select("item", F.col("item").alias("group_id")).limit(0), "groups")
     for turn in count():
-        members = join_measured(buckets, saved(groups, "groups"), "item", "left").withColumn("group_id", F.coalesce("group_id", "item"))
-        own, order = F.struct("item", "group_id"), F.xxhash64("item", F.lit(turn))
-        pivots = (
-            members.groupBy("bucket")
-            .agg(F.min_by(own, order).alias("first"), F.max_by(own, order).alias("last"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-            .where("low < high")
-            .select("bucket", F.explode(F.array("first", "last")).alias("pivot"))
-        )
-        pairs = members.join(pivots, "bucket").where(F.col("group_id") != F.col("pivot.group_id"))
-        pairs = pairs.select(F.least("item", "pivot.item").alias("a"), F.greatest("item", "pivot.item").alias("b")).distinct()
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = saved(linked(pairs), "links")
+        members = join_measured(large, groups, "item", "left").select("bucket", "item", F.coalesce("group_id", "item").alias("group_id"))
+        orders = [F.xxhash64("item", F.lit(turn * PIVOTS + k)) for k in range(PIVOTS)]
+        chosen = [F.min_by(c, order).alias(f"{c}_{k}") for k, order in enumerate(orders) for c in ("item", "group_id")]
+        pivots = members.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), *chosen).where("low < high")
+        each = F.explode(F.array(*[F.struct(F.col(f"item_{k}").alias("other"), F.col(f"group_id_{k}").alias("other_group")) for k in range(PIVOTS)]))
+        across = members.join(pivots.select("bucket", each.alias("pivot")).select("bucket", "pivot.*"), "bucket").where("group_id != other_group")
+        across = across.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+        found = saved(linked(saved((across if turn else pairs.union(across)).distinct(), "pairs")), "links")
         if found.isEmpty():
             return groups
-        links, tested = links.union(found), tested.union(pairs)
-        groups = components(links)
-
-
-def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets that hold two different items at least."""
-    several = buckets.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").select("bucket")
-    return saved(buckets.join(several, "bucket"), "buckets")
+        known = groups.where("item != group_id").select(F.col("group_id").alias("a"), F.col("item").alias("b"))
+        groups = saved(components(known.union(found)), "groups")
+        if large.isEmpty():
+            return groups
