@@ -11,7 +11,7 @@ station can never reach ``|z| >= 2.5``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationlake.functions import floor_to_day
@@ -20,6 +20,12 @@ DEFAULT_THRESHOLD = 2.5
 DAILY_MEASURES = ["avg_temperature", "max_temperature", "min_temperature", "total_precipitation"]
 
 
+def exact_mean(mean: Column, low: Column, high: Column) -> Column:
+    """The mean of readings, which is the reading itself where all are equal; a
+    sum of equal numbers divided by their count can differ in the last bit."""
+    return F.when(low == high, low).otherwise(mean)
+
+
 def daily_temperature_stats(observations: DataFrame, key: str = "raw_location_hash") -> DataFrame:
     """Mean, max and min temperature and total precipitation per station and
     day.  Rows with no time or no station key are dropped; duplicates count.
@@ -30,16 +36,18 @@ def daily_temperature_stats(observations: DataFrame, key: str = "raw_location_ha
     """
     rows = observations.where(F.col("observed_at").isNotNull() & F.col(key).isNotNull())
     return rows.groupBy(key, floor_to_day("observed_at").alias("period_start")).agg(
-        F.avg("temperature").alias("avg_temperature"),
+        exact_mean(F.avg("temperature"), F.min("temperature"), F.max("temperature")).alias("avg_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("total_precipitation"),
     )
 
 
-def _std(c: str):
-    s = F.stddev_samp(c)
-    return F.when(s != 0, s)
+def _std(c: str, over: WindowSpec | None = None) -> Column:
+    """Sample standard deviation, NULL where all values are equal."""
+    parts = [F.stddev_samp(c), F.min(c), F.max(c)]
+    s, low, high = [p.over(over) if over is not None else p for p in parts]
+    return F.when((low != high) & (s != 0), s)
 
 
 def location_baseline(daily: DataFrame, key: str = "raw_location_hash") -> DataFrame:
@@ -57,11 +65,10 @@ def attach_location_baseline(daily: DataFrame, key: str = "raw_location_hash") -
     the station's days: one shuffle of the (small) daily table, and a group
     is one station's calendar, however many readings it had."""
     w = Window.partitionBy(key)
-    s = F.stddev_samp("avg_temperature").over(w)
     return daily.withColumns(
         {
             "location_temp_mean": F.avg("avg_temperature").over(w),
-            "location_temp_std": F.when(s != 0, s),
+            "location_temp_std": _std("avg_temperature", w),
         }
     )
 
