@@ -44,7 +44,9 @@ def test_sample_file(spark):
 
     assert {"temperature", "gusts"} <= set(json.loads(raw[0].payload))
     scored = anomalies.daily_anomalies(cat.attached()).collect()
-    assert all(r.location_temp_std is None and r.temperature_zscore == 0.0 and not r.is_temperature_anomaly for r in scored)
+    stds = {r.raw_location_hash: r.location_temp_std for r in scored}
+    assert stds == {st[4].raw_location_hash: None, st[9].raw_location_hash: pytest.approx(1.5 / 2**0.5)}
+    assert not any(r.is_temperature_anomaly for r in scored)
 
 
 def _station_file(days: list[float], lat=1.0, lon=2.0, sid=0) -> str:
