@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 2000
 FEATURES = 1 << 21  # features are numbered by hash, so a model has a fixed size
 SEGMENT = 64  # tokens of a training sequence
 ROUNDS = 60
-REMEMBERED = 700_000
+REMEMBERED = 250_000  # words whose log-odds a task keeps
 THRESHOLD = 0.3
 #: Log-odds of the toxic tag for a word of which nothing is known.
 UNKNOWN = -8.0
@@ -92,13 +92,15 @@ class Model(NamedTuple):
 def originals(texts: list[list[bytes]]) -> np.ndarray:
     """Which texts are no copies, near ones included, of one before them: those
     that share none of three smallest shingles with it."""
-    found = shingles(hash_words(*text_buffer(pa.array([b" ".join(text) for text in texts], pa.binary()))), 5)
-    starts = np.minimum(found.first[:-1], max(0, len(found.hashes) - 1))
+    least = np.zeros((len(texts), 3), np.uint64)
+    for k, text in enumerate(texts):
+        found = shingles(hash_words(*text_buffer(pa.array([b" ".join(text)], pa.binary()))), 5).hashes
+        if len(found):
+            least[k] = [mixed(found + np.uint64(seed)).min() for seed in range(3)]
     kept = np.ones(len(texts), bool)
-    for seed in range(3 if len(found.hashes) else 0):
-        least = np.minimum.reduceat(mixed(found.hashes + np.uint64(seed)), starts)
+    for column in least.T:
         again = np.ones(len(texts), bool)
-        again[np.unique(least, return_index=True)[1]] = False
+        again[np.unique(column, return_index=True)[1]] = False
         kept &= ~again
     return kept
 
@@ -106,7 +108,7 @@ def originals(texts: list[list[bytes]]) -> np.ndarray:
 def toxic_words(texts: list[np.ndarray], toxic: np.ndarray, feature: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which words count as toxic in toxic texts: those with a feature that is
     found there far more often than chance explains, and almost nowhere else."""
-    seen = np.zeros((2, FEATURES), np.int32)
+    seen = np.zeros((2, int(feature.max()) + 1), np.int32)
     ends = np.append(starts[1:], len(feature))
     for text, label in zip(texts, toxic.tolist(), strict=True):
         own = np.unique(text)
@@ -128,6 +130,7 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, tagged: list[np.ndarray] |
     words = {word: k for k, word in enumerate(dict.fromkeys(w for text in texts for w in text))}
     counts = np.fromiter((len(features(word)) for word in words), np.int64, len(words))
     feature = np.fromiter((f for word in words for f in features(word)), np.int32, counts.sum())
+    used, feature = np.unique(feature, return_inverse=True)
     starts, spread = np.cumsum(counts) - counts, np.repeat(np.arange(len(words)), counts)
     sizes = np.array([len(text) for text in texts])
     first = np.concatenate([[0], np.cumsum(sizes)])
@@ -142,15 +145,15 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, tagged: list[np.ndarray] |
     inner = np.ones(len(token), bool)
     inner[cuts[:-1]] = False  # tokens with one before them in their sequence
     here = np.flatnonzero(inner)
-    weights, bias, moves = np.zeros(FEATURES), UNKNOWN, np.zeros((2, 2))
-    seen = {"w": np.full(FEATURES, 1e-8), "m": np.full((2, 2), 1e-8)}
+    weights, bias, moves = np.zeros(len(used)), UNKNOWN, np.zeros((2, 2))
+    seen = {"w": np.full(len(used), 1e-8), "m": np.full((2, 2), 1e-8)}
     pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
     for _ in range(ROUNDS):
         score = bias + np.add.reduceat(weights[feature], starts)
         found = marginals(score[token], cuts, np.exp(moves))
         error = np.bincount(token, tags - found, len(words))
         # Steps by AdaGrad; tag pairs are compared as if neighbours were independent.
-        for name, slope in (("w", np.bincount(feature, error[spread], FEATURES) - 0.01 * weights), ("m", pairs(tags[here - 1], tags[here]) - pairs(found[here - 1], found[here]))):
+        for name, slope in (("w", np.bincount(feature, error[spread], len(used)) - 0.01 * weights), ("m", pairs(tags[here - 1], tags[here]) - pairs(found[here - 1], found[here]))):
             seen[name] = seen[name] + slope**2
             change = 0.5 * slope / np.sqrt(seen[name])
             if name == "w":
@@ -159,7 +162,9 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, tagged: list[np.ndarray] |
                 moves = np.clip(moves + change, -3, 3)
     expected = np.add.reduceat(np.append(marginals(score[token], first, np.exp(moves)), 0), first[:-1]) * (sizes > 0)
     slope, shift = fit_logistic(np.log(expected + 1e-3), toxic)
-    return Model(weights.astype(np.float32), bias, np.exp(moves), slope, shift)
+    table = np.zeros(FEATURES, np.float32)
+    table[used] = weights
+    return Model(table, bias, np.exp(moves), slope, shift)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -178,7 +183,9 @@ def fit_documents(documents: DataFrame, labels: DataFrame) -> Model:
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS), "toxicity-sample")
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL").orderBy("doc_id").collect()
-    return fit([tokens(r["text"].encode()) for r in rows], np.array([int(r["toxic"]) for r in rows]))
+    known: dict[bytes, bytes] = {}  # one object for each word, not each token
+    texts = [[known.setdefault(word, word) for word in tokens(r["text"].encode())] for r in rows]
+    return fit(texts, np.array([int(r["toxic"]) for r in rows]))
 
 
 class Emissions(dict):
@@ -217,7 +224,7 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = Emissions(shared.value), shared.value
-        for batch in pieces(batches, size=8 << 20):
+        for batch in pieces(batches):
             if len(known) > REMEMBERED:
                 known.clear()
             raw = batch.column("text").cast(pa.binary()).to_pylist()
