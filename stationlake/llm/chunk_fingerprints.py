@@ -22,7 +22,7 @@ from stationlake.llm.words import mixed, runs_hashed, text_buffer
 LEAST, USUAL, MOST = 16, 32, 128
 STRICT_BITS, LOOSE_BITS = 6, 4
 GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
-CHUNK = np.dtype([("digest", ">u4"), ("length", "u1")])
+CHUNK_BYTES = 5  # four of the digest, one of the length
 PIECE_ROWS = 500
 
 
@@ -54,44 +54,64 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         at = cut
 
 
-def text_fingerprints(texts: pa.Array) -> list[str]:
+def chunk_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct chunks of each text in rising order; a chunk is one number,
+    its 32-bit digest followed by its length in 8 bits."""
     data, offsets = text_buffer(texts)
     starts = chunk_starts(data, offsets)
-    chunks = np.empty(len(starts), CHUNK)
-    chunks["digest"] = runs_hashed(data.astype(np.uint64) + np.uint64(1), starts) >> np.uint64(32)
-    chunks["length"] = np.diff(starts, append=len(data))
+    digests = runs_hashed(data.astype(np.uint64) + np.uint64(1), starts) >> np.uint64(32)
+    chunks = digests << np.uint64(8) | np.diff(starts, append=len(data)).astype(np.uint64)
     first = np.searchsorted(starts, offsets)
-    return [np.unique(chunks[a:b]).tobytes().hex() if b > a else "" for a, b in zip(first[:-1], first[1:], strict=True)]
+    return [np.unique(chunks[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
-def fingerprint(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
+def written(chunks: np.ndarray) -> str:
+    return chunks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -CHUNK_BYTES:].tobytes().hex()
+
+
+def read(text: str | None) -> np.ndarray:
+    data = np.frombuffer(bytes.fromhex(text or ""), np.uint8).reshape(-1, CHUNK_BYTES)
+    return np.pad(data, ((0, 0), (8 - CHUNK_BYTES, 0))).view(">u8")[:, 0].astype(np.uint64)
+
+
+def share_within(inner: np.ndarray, outer: np.ndarray) -> float:
+    """The share of the bytes in ``inner``'s chunks whose chunks ``outer`` has
+    too.  Two empty sets contain each other."""
+    if not len(inner) or not len(outer):
+        return float(len(inner) == len(outer))
+    lengths = (inner & np.uint64(255)).astype(np.int64)
+    both = outer[np.minimum(np.searchsorted(outer, inner), len(outer) - 1)] == inner
+    return float(lengths[both].sum() / lengths.sum())
+
+
+def fingerprint(documents: DataFrame, columns: dict[str, str], compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Replace each text column in ``columns`` by its fingerprint, under the new
     name.  NULL and empty texts have the empty fingerprint, equal texts equal
-    ones; all other columns and rows stay as they are."""
-    others = [c for c in documents.columns if c not in columns and c not in columns.values()]
+    ones; all other columns and rows stay as they are.
+
+    ``compared`` adds columns: each has the share of the first text column's
+    chunks that the second one has too, as ``containment`` gives it.
+    """
+    compared = compared or {}
+    made = {*columns, *columns.values(), *compared}
+    others = [c for c in documents.columns if c not in made]
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, PIECE_ROWS):
                 batch = whole.slice(begin, PIECE_ROWS)
-                made = [pa.array(text_fingerprints(batch.column(c)), pa.string()) for c in columns]
-                yield pa.record_batch([*[batch.column(c) for c in others], *made], names=[*others, *columns.values()])
+                sets = {c: chunk_sets(batch.column(c)) for c in columns}
+                prints = [pa.array(map(written, sets[c]), pa.string()) for c in columns]
+                shares = [pa.array(map(share_within, sets[a], sets[b]), pa.float64()) for a, b in compared.values()]
+                yield pa.record_batch([*[batch.column(c) for c in others], *prints, *shares], names=[*others, *columns.values(), *compared])
 
     kept = documents.select(*others, *columns)
-    schema = kept.select(*others, *[F.lit("").alias(c) for c in columns.values()]).schema
+    schema = kept.select(*others, *[F.lit("").alias(c) for c in columns.values()], *[F.lit(0.0).alias(c) for c in compared]).schema
     return kept.mapInArrow(replaced, schema)
 
 
 @F.pandas_udf(DoubleType())
 def containment(inner: pd.Series, outer: pd.Series) -> pd.Series:
-    """The share of the bytes in ``inner``'s chunks whose chunks ``outer`` has
-    too.  Two empty texts contain each other; NULL counts as empty."""
-
-    def share(a: str | None, b: str | None) -> float:
-        if not a or not b:
-            return float(not a and not b)
-        own, other = (np.frombuffer(bytes.fromhex(x), CHUNK) for x in (a, b))
-        both = np.isin(own["digest"].astype(np.uint32), other["digest"].astype(np.uint32))
-        return float(own["length"][both].sum(dtype=np.int64) / own["length"].sum(dtype=np.int64))
-
-    return pd.Series([share(a, b) for a, b in zip(inner, outer, strict=True)], dtype=float)
+    """How much of one stored fingerprint is in another, by bytes: 0 to 1.  NULL
+    counts as empty, and two empty ones contain each other."""
+    return pd.Series([share_within(read(a), read(b)) for a, b in zip(inner, outer, strict=True)], dtype=float)

@@ -144,8 +144,10 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
 
 def test_fingerprints_survive_edits(spark):
     rows = spark.createDataFrame([(BASE, "inserted " + BASE, prose(9, 300)), (None, "", "x")], "a string, b string, c string")
-    made = fingerprint(rows, {"a": "fa", "b": "fb", "c": "fc"}).select(containment("fa", "fb").alias("near"), containment("fa", "fc").alias("far")).collect()
+    made = fingerprint(rows, {"a": "fa", "b": "fb", "c": "fc"}, {"ab": ("a", "b"), "ac": ("a", "c")})
+    made = made.select("ab", "ac", containment("fa", "fb").alias("near"), containment("fa", "fc").alias("far")).collect()
     assert made[0].near > 0.9 and made[0].far < 0.05 and (made[1].near, made[1].far) == (1.0, 0.0)
+    assert all((r.ab, r.ac) == (r.near, r.far) for r in made)
 
 
 def test_curve_visits_neighbours_and_shards_are_even(spark, documents, nothing):
