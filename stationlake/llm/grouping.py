@@ -47,15 +47,16 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(several, "bucket"), "buckets")
 
 
-def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], full: int = SMALL) -> DataFrame:
     """Groups of the items (whole numbers) in ``buckets``: ``item``, ``group_id``.
 
     ``linked`` takes distinct pairs ``a`` < ``b`` and returns those that are
-    alike.  Small buckets are compared in full at once.  In larger ones every
+    alike.  Buckets of up to ``full`` members are compared in full at once, so a
+    member is in no more than that many pairs of a bucket.  In larger ones every
     member is compared with a few, and again with others as long as that joins
     groups.  Items without a link are not in the result.
     """
-    small, large = buckets.where(F.col("members") <= SMALL), buckets.where(F.col("members") > SMALL)
+    small, large = buckets.where(F.col("members") <= full), buckets.where(F.col("members") > full)
     pairs = small.select("bucket", F.col("item").alias("a")).join(small.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
     groups = saved(buckets.select("item", F.col("item").alias("group_id")).limit(0), "groups")
     for turn in count():
