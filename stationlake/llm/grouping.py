@@ -23,8 +23,8 @@ PIVOTS = 4  # members that each round compares a larger bucket with
 def components(links: DataFrame) -> DataFrame:
     """``item`` and ``group_id`` (the smallest item of its connected component)
     of all items in ``links`` (columns ``a`` and ``b``), by turns of the
-    large-star and small-star steps until a turn changes nothing."""
-    edges, before = links.select("a", "b"), None
+    large-star and small-star steps until each item has one link, to a root."""
+    edges = links.select("a", "b")
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -34,11 +34,11 @@ def components(links: DataFrame) -> DataFrame:
         moved = down.join(lowest, "a")
         small = moved.select("b", "low").union(lowest.select("a", "low")).toDF("a", "b").where("a > b").distinct()
         edges = saved(small, "small-star")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("a").alias("item"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+        unsettled = ends.groupBy("item").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("links")).where("up > 0 AND links > 1")
+        if not unsettled.count():
             roots = edges.select(F.col("b").alias("item"), F.col("b").alias("group_id")).distinct()
             return edges.toDF("item", "group_id").union(roots)
-        before = now
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from stationlake.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from stationlake.llm.chunk_fingerprints import containment, fingerprint
 from stationlake.llm.digest_index import DigestIndex, deduplicate
 from stationlake.llm.fuzzy_lines import drop_repeated_lines
+from stationlake.llm.grouping import components
 from stationlake.llm.hilbert_shards import hilbert_index, hilbert_shards, log_scale
 from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.repeated_passages import SuffixAutomaton, drop_repeated_passages
@@ -125,6 +126,18 @@ def test_repeated_passages_equal_counting_all_windows(documents, nothing, monkey
     assert drop_repeated_passages(nothing).isEmpty()
 
 
+def test_components_are_named_by_their_smallest_item(spark):
+    own = random.Random(3)
+    links = [(k, k + 1) for k in range(500, 520)] + [tuple(sorted(own.sample(range(400), 2))) for _ in range(180)]
+    expected = {k: k for link in links for k in link}
+    for _ in expected:
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(expected) and {r.item: r.group_id for r in got} == expected
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_near_duplicates_join_copies_and_edits_only(documents, nothing):
     got = {r.doc_id: (r.class_id, r.kept) for r in near_duplicates(documents).collect()}
     assert got[1] == (1, True) and got[2] == got[3] == (1, False)
