@@ -8,11 +8,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationlake.llm import packing, rans, token_files, toxic_spans
+from stationlake.llm import fuzzy_lines, packing, rans, token_files, toxic_spans
 from stationlake.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from stationlake.llm.chunk_fingerprints import containment, fingerprint
 from stationlake.llm.digest_index import DigestIndex, deduplicate
@@ -155,6 +156,15 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
     assert drop_repeated_lines(nothing).isEmpty()
 
 
+def test_what_is_kept_of_a_line_does_not_depend_on_its_neighbours():
+    line = " ".join(LEXICON[:9])
+    texts = [line, f"{line}\nnext words", f"before\n{line}", line]
+    whole = pa.record_batch([pa.array(range(4)), pa.array(texts)], names=["doc_id", "text"])
+    rows = [r for batch in fuzzy_lines._lines(iter([whole, whole.slice(0, 1)])) for r in batch.to_pylist()]
+    same = [{k: v for k, v in r.items() if k not in ("doc_id", "line")} for r in rows if (r["doc_id"], r["line"]) in {(0, 0), (1, 0), (2, 1), (3, 0)}]
+    assert len(same) == 5 and all(r == same[0] for r in same)
+
+
 def test_fingerprints_survive_edits(spark):
     rows = spark.createDataFrame([(BASE, "inserted " + BASE, prose(9, 300)), (None, "", "x")], "a string, b string, c string")
     made = fingerprint(rows, {"a": "fa", "b": "fb", "c": "fc"}, {"ab": ("a", "b"), "ac": ("a", "c")})
