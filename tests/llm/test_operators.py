@@ -34,6 +34,16 @@ def prose(seed: int, words: int) -> str:
     return " ".join(own.choice(LEXICON) + own.choice(["", "", "", ",", ".\n"]) for _ in range(words))
 
 
+def edits(a: str, b: str) -> int:
+    """The edit distance, by its definition."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 BASE = prose(1, 300)
 EDITED = BASE.replace(BASE.split()[150], "changed", 1)
 TEXTS = {
@@ -156,6 +166,15 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
     assert drop_repeated_lines(nothing).isEmpty()
 
 
+def test_lines_with_changed_words_are_removed(spark):
+    lines = [[random.Random(k).choice(LEXICON) for k in range(40 * n, 40 * n + 14 + n % 30)] for n in range(90)]
+    edited = [[("other" if i in range(3, 3 + (len(line) > 30) + 1) else w) for i, w in enumerate(line)] for line in lines]
+    rows = [(1, "\n".join(map(" ".join, lines))), (2, "\n".join(map(" ".join, edited)))]
+    alike = {n for n, (a, b) in enumerate(zip(lines, edited, strict=True)) if 10 * edits(" ".join(a), " ".join(b)) <= max(len(" ".join(a)), len(" ".join(b)))}
+    removed = {r.doc_id: set(r.removed_lines) for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(alike) > 60 and removed == {2: alike}
+
+
 def test_what_is_kept_of_a_line_does_not_depend_on_its_neighbours():
     line = " ".join(LEXICON[:9])
     texts = [line, f"{line}\nnext words", f"before\n{line}", line]
