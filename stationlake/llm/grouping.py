@@ -1,23 +1,26 @@
 """Groups of alike items, from buckets that alike items tend to share.
 
-No step lists all pairs of a large bucket.  Each round tests its members against
-a few of them, joins the links found into groups, and goes on only in buckets
-that still hold several groups.  Links and groups stay in tables; none is sent
-to the driver.
+The members of a large bucket are first tested against a few of them, which joins
+most of a crowd of copies.  All pairs that are then still in different groups are
+compared in blocks of bounded size: counts of their parts rule out most, and the
+rest is tested.  Links and groups stay in tables; none is sent to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.storage import join_measured, saved
 
 SMALL = 12  # members of a bucket whose pairs are all compared
-PIVOTS = 4  # members that each round compares a larger bucket with
+PIVOTS = 4  # members that all others of a larger bucket are compared with first
+BLOCK = 256  # members of a larger bucket, about, that one step compares with as many
+CLOSE = 9  # counts of alike items differ by their sum divided by this at most
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -47,30 +50,49 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(several, "bucket"), "buckets")
 
 
-def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], full: int = SMALL) -> DataFrame:
+def _close(members: pa.Table) -> pa.Table:
+    """Pairs of one block, or across two, in different groups with close counts."""
+    items, groups, blocks = (members.column(c).to_numpy() for c in ("item", "group_id", "block"))
+    counts = np.frombuffer(b"".join(members.column("counts").to_pylist()), np.int32).reshape(len(items), -1)
+    totals, across = counts.sum(axis=1), blocks.min() != blocks.max()
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(len(items) - 1):
+        others = k + 1 + np.flatnonzero((groups[k + 1 :] != groups[k]) & ((blocks[k + 1 :] != blocks[k]) | (not across)))
+        others = others[CLOSE * np.abs(totals[others] - totals[k]) <= totals[others] + totals[k]]
+        others = others[CLOSE * np.abs(counts[others] - counts[k]).sum(axis=1) <= totals[others] + totals[k]]
+        left.append(np.minimum(items[others], items[k]))
+        right.append(np.maximum(items[others], items[k]))
+    return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+
+def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], counts: DataFrame, full: int = SMALL) -> DataFrame:
     """Groups of the items (whole numbers) in ``buckets``: ``item``, ``group_id``.
 
     ``linked`` takes distinct pairs ``a`` < ``b`` and returns those that are
-    alike.  Buckets of up to ``full`` members are compared in full at once, so a
-    member is in no more than that many pairs of a bucket.  In larger ones every
-    member is compared with a few, and again with others as long as that joins
-    groups.  Items without a link are not in the result.
+    alike.  Any two alike items that share a bucket are in one group, however
+    large the bucket is.  ``counts`` has for each ``item`` how many of its parts
+    fall into each of some classes, as 32-bit integers; those of alike items
+    must differ by a ninth of their sum at most.  Items without a link are not
+    in the result.
     """
     small, large = buckets.where(F.col("members") <= full), buckets.where(F.col("members") > full)
     pairs = small.select("bucket", F.col("item").alias("a")).join(small.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
-    groups = saved(buckets.select("item", F.col("item").alias("group_id")).limit(0), "groups")
-    for turn in count():
-        members = join_measured(large, groups, "item", "left").select("bucket", "item", F.coalesce("group_id", "item").alias("group_id"))
-        orders = [F.xxhash64("item", F.lit(turn * PIVOTS + k)) for k in range(PIVOTS)]
-        chosen = [F.min_by(c, order).alias(f"{c}_{k}") for k, order in enumerate(orders) for c in ("item", "group_id")]
-        pivots = members.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), *chosen).where("low < high")
-        each = F.explode(F.array(*[F.struct(F.col(f"item_{k}").alias("other"), F.col(f"group_id_{k}").alias("other_group")) for k in range(PIVOTS)]))
-        across = members.join(pivots.select("bucket", each.alias("pivot")).select("bucket", "pivot.*"), "bucket").where("group_id != other_group")
-        across = across.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-        found = saved(linked(saved((across if turn else pairs.union(across)).distinct(), "pairs")), "links")
-        if found.isEmpty():
-            return groups
-        known = groups.where("item != group_id").select(F.col("group_id").alias("a"), F.col("item").alias("b"))
-        groups = saved(components(known.union(found)), "groups")
-        if large.isEmpty():
-            return groups
+    chosen = large.groupBy("bucket").agg(*[F.min_by("item", F.xxhash64("item", F.lit(k))).alias(f"item_{k}") for k in range(PIVOTS)])
+    pivots = chosen.select("bucket", F.explode(F.array(*[f"item_{k}" for k in range(PIVOTS)])).alias("other"))
+    tested = large.join(pivots, "bucket").where("item != other").select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+    links = saved(linked(saved(pairs.union(tested).distinct(), "pairs")), "links")
+    groups = saved(components(links), "groups")
+    if large.isEmpty():
+        return groups
+
+    members = join_measured(large, groups, "item", "left").select("bucket", "members", "item", F.coalesce("group_id", "item").alias("group_id"))
+    open_buckets = members.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("bucket")
+    members = saved(members.join(open_buckets, "bucket"), "open-members")
+    crowd = saved(join_measured(counts, saved(members.select("item").distinct(), "crowd"), "item", "left_semi"), "counts")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = members.withColumn("blocks", blocks).withColumn("block", F.expr("int(pmod(xxhash64(item), blocks))"))
+    placed = placed.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).join(crowd, "item")
+    placed = placed.select("bucket", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "item", "group_id", "block", "counts")
+    close = placed.groupBy("bucket", "one", "two").applyInArrow(_close, "a BIGINT, b BIGINT")
+    found = saved(linked(saved(close.distinct(), "close-pairs")), "more-links")
+    return saved(components(links.union(found)), "groups")

@@ -85,6 +85,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())], names=["item", "shingles"])
 
 
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each set fall into each of 512 classes.  Sets with a
+    similarity of 0.8 differ in a ninth of their shingles together at most."""
+    for batch in batches:
+        sets = [np.frombuffer(s, np.uint32) % 512 for s in batch.column("shingles").to_pylist()]
+        counts = [np.bincount(s, minlength=512).astype(np.int32).tobytes() for s in sets]
+        yield pa.record_batch([batch.column("item"), pa.array(counts, pa.binary())], names=["item", "counts"])
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -122,7 +131,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         left = pairs.join(sets.toDF("a", "left"), "a")
         return left.join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(_alike, "a BIGINT, b BIGINT")
 
-    groups = saved(linked_groups(buckets, linked), "classes")
+    groups = saved(linked_groups(buckets, linked, sets.mapInArrow(_classes, "item BIGINT, counts BINARY")), "classes")
     moved = texts.join(groups, "item", "left").where("copies > 1 OR group_id IS NOT NULL")
     moved = saved(moved.select("digest", F.coalesce("group_id", "item").alias("class_id")), "members")
     rows = join_measured(signed.select("doc_id", "digest"), moved, "digest", "left")

@@ -18,7 +18,7 @@ from stationlake.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from stationlake.llm.chunk_fingerprints import containment, fingerprint
 from stationlake.llm.digest_index import DigestIndex, deduplicate
 from stationlake.llm.fuzzy_lines import drop_repeated_lines
-from stationlake.llm.grouping import components
+from stationlake.llm.grouping import components, linked_groups
 from stationlake.llm.hilbert_shards import hilbert_index, hilbert_shards, log_scale
 from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.repeated_passages import SuffixAutomaton, drop_repeated_passages
@@ -149,6 +149,15 @@ def test_components_are_named_by_their_smallest_item(spark):
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+def test_alike_members_of_a_crowded_bucket_are_always_joined(spark):
+    # Items 2k and 2k + 1 are alike and unlike all others, so few meet a pivot.
+    items = spark.range(600).select(F.lit(1).alias("bucket"), F.col("id").alias("item"), F.lit(600).alias("members"))
+    counts = {k: np.bincount([k // 2 % 30, k // 60 + 30], [50, 50], 64).astype(np.int32).tobytes() for k in range(600)}
+    table = spark.createDataFrame([(k, bytearray(c)) for k, c in counts.items()], "item long, counts binary")
+    got = {r.item: r.group_id for r in linked_groups(items, lambda pairs: pairs.where("a DIV 2 = b DIV 2"), table).collect()}
+    assert got == {k: k // 2 * 2 for k in range(600)}
+
+
 def test_near_duplicates_join_copies_and_edits_only(documents, nothing):
     got = {r.doc_id: (r.class_id, r.kept) for r in near_duplicates(documents).collect()}
     assert got[1] == (1, True) and got[2] == got[3] == (1, False)
