@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import byte_bpe, packing, token_files, toxic_spans
+from stationlake.llm import byte_bpe, language_id, packing, token_files, toxic_spans
 from stationlake.llm.digest_index import DigestIndex, deduplicate
 from stationlake.llm.fuzzy_lines import drop_repeated_lines
 from stationlake.llm.hilbert_shards import category, hilbert_shards, log_scale
@@ -13,6 +13,7 @@ from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.repeated_passages import drop_repeated_passages
 from stationlake.llm.storage import read_table
 from stationlake.llm.token_ids import vocabulary
+from stationlake.llm.whitening import whitened
 from stationlake.session import work_folder
 
 SHARDS = 40
@@ -82,3 +83,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents into a new digest index, and say which stay."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return deduplicate(read_table(spark, data_dir, "documents"), DigestIndex(spark, work_folder(spark, "llm/digest-index"), buckets))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a model that never saw a third of them,
+    so that its accuracy can be measured on those."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = language_id.fit_languages(documents.where(~held_out))
+    found = language_id.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every embedding, each with unit variance."""
+    return whitened(read_table(spark, data_dir, "embeddings"))
