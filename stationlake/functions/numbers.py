@@ -19,7 +19,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The same pattern with optional surrounding whitespace and one capture group.
 _NUMBER_EXTRACT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 _EDGE_SPACE = r"^\s+|\s+$"
-_LONG_LIMIT = 9.2e18
+_LONG_LIMIT = float(1 << 63)
 _INF = float("inf")
 
 
@@ -42,7 +42,8 @@ def parse_number(c) -> Column:
 def id_from_number(v) -> Column:
     """A parsed number to a long id when it has no fraction, else NULL."""
     v = _col(v)
-    return F.when((v == F.floor(v)) & (F.abs(v) < F.lit(_LONG_LIMIT)), v.cast("long"))
+    fits = (v >= F.lit(-_LONG_LIMIT)) & (v < F.lit(_LONG_LIMIT))
+    return F.when(fits & (v == F.floor(v)), v.cast("long"))
 
 
 def parse_id(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.sources.exports import ExportCatalog
+from stationlake.sources.exports import ExportCatalog, field
 
 # Field texts that count as missing values, matched exactly.
 MISSING_WORDS = [
@@ -64,7 +64,7 @@ def profile_cells(catalog: ExportCatalog, sample: tuple[float, int] | None = Non
         "fields",
         F.posexplode("obs_names").alias("pos", "column_name"),
     )
-    value = F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int"))
+    value = field(F.col("fields"), (F.col("pos") + 1).cast("int"))
     value = F.when(~F.coalesce(value.isin(MISSING_WORDS), F.lit(False)), value)
     return cells.select("source_file", "line_no", "column_name", value.alias("value"))
 

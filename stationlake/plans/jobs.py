@@ -14,7 +14,7 @@ from stationlake.functions import floor_to_day, parse_number, parse_time
 from stationlake.operators import anomalies, facts, metrics, profile, quality, report, stations, upsert
 from stationlake.plans.tables import LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
 from stationlake.session import join_small, work_folder
-from stationlake.sources.exports import ExportCatalog, clean_lines, split_header, with_fields
+from stationlake.sources.exports import ExportCatalog, clean_lines, csv_fields, field, with_fields
 from stationlake.sources.warehouse import scan_metrics_table as _scan_metrics_table
 
 log = logging.getLogger(__name__)
@@ -52,10 +52,10 @@ def scan_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files read as plain one-header CSV, as (row, column, value)."""
     cat = exports(spark, data_dir)
     files = cat.export_files().where(F.col("first_line").isNotNull()).select(
-        "file_name", split_header(F.col("first_line")).alias("header_fields")
+        "file_name", csv_fields(F.col("first_line")).alias("header_fields")
     )
     lines = clean_lines(cat.lines).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = with_fields(join_small(spark, lines, files, "file_name", "inner", cat.layout_bytes), cat.width)
+    parsed = with_fields(join_small(spark, lines, files, "file_name", "inner", cat.layout_bytes))
     cells = parsed.select(
         F.col("file_name").alias("source_file"),
         "line_no",
@@ -67,7 +67,7 @@ def scan_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         (F.col("pos") + 1).cast("long").alias("column_position"),
         "column_name",
-        F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")).alias("value"),
+        field(F.col("fields"), (F.col("pos") + 1).cast("int")).alias("value"),
     )
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.exports import ExportCatalog
+from stationlake.sources.warehouse import folder_state
 
 EXPORT_LINES = "export_lines"
 LOCATIONS = "locations"
 RAW_CLIMATE = "raw_climate"
 METRICS = "climate_metrics_staging"
 
-_catalogs: dict[tuple[str, str], tuple[Row, ExportCatalog]] = {}
+_catalogs: dict[tuple[str, str], tuple[str, ExportCatalog]] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,16 +30,14 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exports(spark: SparkSession, data_dir: str) -> ExportCatalog:
     """The export catalog of a data folder as it is now.
 
-    Building it runs the two small layout passes.  Later jobs in the same
+    Building it runs the small layout passes.  Later jobs in the same
     application reuse the checkpointed layout as long as the table's files, by
-    path, size and time, are the same; a new delivery is seen by the next job."""
-    lines = export_lines(spark, data_dir)
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    version = lines.select(*file).distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()
+    name, size and time, are the same; a new delivery is seen by the next job."""
+    version = folder_state(spark, table_path(data_dir, EXPORT_LINES))
     key = (spark.sparkContext.applicationId, data_dir)
     seen, cat = _catalogs.get(key, (None, None))
     if cat is None or seen != version:
-        cat = ExportCatalog.from_lines(lines)
+        cat = ExportCatalog.from_lines(export_lines(spark, data_dir))
         _catalogs[key] = (version, cat)
     return cat
 

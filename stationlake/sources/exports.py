@@ -5,16 +5,18 @@ one blank line, then an observation header and one row per observation.  The
 files arrive as lines, one row per line (``file_name, line_no, text``), either
 from a stored table or from files read by :mod:`stationlake.sources.files`.
 
-The section boundary differs per file, so the split is done in two small
-aggregate passes that produce a per-file *layout* (one row per file: boundary
-line, header lines, resolved column roles, usability), followed by the main
-pass, which joins every line with its file's layout and parses it.  Only the
-layout -- one row per file -- and the station rows are ever broadcast, and
-both are measured before they are.
-
-Field parsing is positional: every line is parsed by Spark's CSV parser into
-an array of fields, and each file's header decides which position holds which
-role.  The plan therefore does not grow with the number of header layouts.
+The section boundary differs per file.  Two aggregate passes over line numbers
+alone find the boundary and the observation header of every file; the header and
+station lines are then picked by number and give the per-file *layout* (one row
+per file: boundary line, resolved column roles, usability).  The main pass joins
+every line with its file's layout and parses it.  The layout and the station
+rows are broadcast if they are measured small.  Otherwise both joins share one
+shuffle of the lines, by file and block of line numbers, so no long file meets in
+one task.
+
+Field parsing is positional: every line becomes an array of fields, and each
+file's header decides which position holds which role.  The plan therefore grows
+neither with the number of header layouts nor with their width.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from stationlake.functions import (
     parse_time,
 )
 from stationlake.functions.payload import json_key, json_member, json_object, payload_members
-from stationlake.session import computed_once, join_small, measured_bytes, persist_small, spread_small_input
+from stationlake.session import computed_once, fits_broadcast, join_small, measured_bytes, persist_small, spread_small_input
 
 # Column roles and the header names that can play them, first present wins.
 ROLE_CANDIDATES: dict[str, list[str]] = {
@@ -85,9 +87,15 @@ _PER_LINE_LAYOUT = [
     "obs_names",
 ]
 
-# Splits a header on commas outside double quotes (headers are short lines).
-_HEADER_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
+# A comma and the field after it: quoted (doubled quotes inside, maybe cut off
+# before the closing one) or plain.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?([^,]*+)|([^,]*+))'
+_FIELD_END = "\uffff"  # no character of any text
+
+#: Lines of a file that stay together when lines are shuffled.
+BLOCK_LINES = 1 << 20
+#: Payload columns that are written out one by one; wider files use a loop.
+UNROLLED = 32
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -102,16 +110,14 @@ def is_export_name(name: Column) -> Column:
     return F.endswith(name, F.lit(".csv"))
 
 
-def split_header(header: Column) -> Column:
-    """Header fields as written: split on commas outside quotes, unquoted."""
-    raw = F.split(header, _HEADER_SPLIT, -1)
-
-    def unquote(x: Column) -> Column:
-        quoted = F.startswith(x, F.lit('"')) & F.endswith(x, F.lit('"')) & (F.length(x) >= 2)
-        inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(x)
+def csv_fields(line: Column) -> Column:
+    """A CSV line as an array of its fields, empty ones as empty text.
 
-    return F.when(header.isNotNull(), F.transform(raw, unquote))
+    Lines without quotes, nearly all, are only split; in others the commas
+    between fields are told from those inside quotes first."""
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, _FIELD_END + "$1$2$3")
+    quoted = F.split(F.replace(F.substring(marked, F.lit(2), F.length(marked)), F.lit('""'), F.lit('"')), _FIELD_END, -1)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def role_position(names: Column, role: str) -> Column:
@@ -129,21 +135,14 @@ def has_clash(names: Column) -> Column:
     return F.coalesce(F.size(F.array_distinct(names)) < F.size(names), F.lit(False))
 
 
-def with_fields(df: DataFrame, width: int, line: str = "line", out: str = "fields") -> DataFrame:
-    """Add ``out``: the CSV line as an array of ``width`` string fields.
-
-    Quotes and doubled quotes follow CSV rules; missing and empty fields are
-    NULL, extra fields are ignored, nothing is trimmed.  The parsed struct is
-    projected once and then unpacked, so the parser runs once per line.
-    """
-    schema = ", ".join(f"c{i} string" for i in range(1, width + 1))
-    parsed = df.withColumn("_csv", F.from_csv(F.col(line), schema, _CSV_OPTIONS))
-    arr = F.array(*[F.nullif(F.col("_csv")[f"c{i}"], F.lit("")) for i in range(1, width + 1)])
-    return parsed.withColumn(out, computed_once(arr)).drop("_csv")
+def with_fields(df: DataFrame) -> DataFrame:
+    """Add ``fields``, those of the CSV text in ``line``."""
+    return df.withColumn("fields", computed_once(csv_fields(F.col("line"))))
 
 
 def field(fields: Column, position: Column) -> Column:
-    return F.try_element_at(fields, position)
+    """The field at a 1-based position; NULL if it is empty or missing."""
+    return F.nullif(F.try_element_at(fields, position), F.lit(""))
 
 
 @dataclass
@@ -158,7 +157,7 @@ class ExportCatalog:
     spark: SparkSession
     lines: DataFrame
     layout: DataFrame
-    width: int
+    widest: int
     layout_bytes: int
     station_lines: DataFrame
     _stations: tuple[DataFrame, int] | None = None
@@ -171,57 +170,45 @@ class ExportCatalog:
         cl = clean_lines(lines)
         blank = F.col("line") == ""
 
-        # Pass 1: per file, its size, blankness and first blank line.
-        first = cl.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(~blank).alias("nonblank_count"),
-            F.min(F.when(blank, F.col("line_no"))).alias("first_blank"),
-            F.min(F.struct("line_no", "line"))["line"].alias("first_line"),
-        )
-        first = persist_small(first)
-
-        # Pass 2: with the boundary known, the observation header (first
-        # non-blank line after it) per file, and -- from the same scan -- the
-        # station lines themselves.  Each station line is its own group (key
-        # = its line number); every other line of a file folds into group 0,
-        # which partial aggregation reduces to one row per file and task.
-        # Station sections are the small part of a file, so the output is
-        # small and later steps never scan all lines for stations again.
-        bounds = first.where(F.col("first_blank").isNotNull()).select("file_name", "first_blank")
-        bounds_bytes = measured_bytes(bounds)
-        after = (F.col("line_no") > F.col("first_blank")) & ~blank
-        in_station = (F.col("line_no") > 1) & (F.col("line_no") < F.col("first_blank"))
-        second = (
-            join_small(spark, cl, bounds, "file_name", "inner", bounds_bytes)
-            .groupBy("file_name", F.when(in_station, F.col("line_no")).otherwise(F.lit(0)).alias("part"))
-            .agg(
-                F.min(F.when(after, F.struct("line_no", "line"))).alias("obs"),
-                F.max(F.when(in_station, F.col("line"))).alias("station_line"),
+        # Where each file's first blank line is, and the first line with text
+        # after it.  Only numbers are aggregated.
+        first = persist_small(
+            cl.groupBy("file_name").agg(
+                F.count(F.lit(1)).alias("line_count"),
+                F.count_if(~blank).alias("nonblank_count"),
+                F.max("line_no").alias("last_line"),
+                F.min(F.when(blank, F.col("line_no"))).alias("first_blank"),
             )
         )
-        second = persist_small(second)
-        station_lines = second.where(F.col("part") > 0).select(
-            "file_name", F.col("part").alias("line_no"), F.col("station_line").alias("line")
+        bounds = first.where(F.col("first_blank") < F.col("last_line")).select("file_name", "first_blank")
+        filled = cl.where(~blank).select("file_name", "line_no")
+        after = (
+            join_small(spark, filled, bounds, "file_name", "inner", measured_bytes(bounds))
+            .where(F.col("line_no") > F.col("first_blank"))
+            .groupBy("file_name")
+            .agg(F.min("line_no").alias("obs_header_line"))
         )
-        per_file = second.groupBy("file_name").agg(
-            F.min("obs").alias("obs"),
-            F.coalesce(F.sum(F.octet_length("station_line")), F.lit(0)).alias("station_bytes"),
-        )
-        per_file = per_file.select(
-            "file_name",
-            F.col("obs.line_no").alias("obs_header_line"),
-            F.col("obs.line").alias("obs_header"),
-            "station_bytes",
+        places = persist_small(first.join(after, "file_name", "left"))
+
+        # The header and station lines, picked by number.  They are at the
+        # beginning of the files, so other lines are not even joined.
+        sections = places.select("file_name", "first_blank", "obs_header_line")
+        last = places.agg(F.max(F.greatest(F.lit(1), "first_blank", "obs_header_line"))).first()[0] or 1
+        n = F.col("line_no")
+        heads = join_small(spark, cl.where(n <= int(last)), sections, "file_name", "inner", measured_bytes(sections))
+        heads = persist_small(
+            heads.where((n == 1) | (n < F.col("first_blank")) | (n == F.col("obs_header_line"))).select(
+                "file_name", "line_no", "line", (n == F.col("obs_header_line")).alias("is_obs_header"), "first_blank"
+            )
         )
-        layout = first.join(per_file, "file_name", "left")
-        layout = cls._resolve(layout)
-        layout = persist_small(layout)
-        widths = layout.agg(
-            F.max(F.greatest(F.size("station_fields"), F.coalesce(F.size("obs_fields"), F.lit(0))))
-        ).first()[0]
-        width = max(int(widths or 1), 1)
+        station_lines = heads.where((n > 1) & (n < F.col("first_blank"))).select("file_name", "line_no", "line")
+        first_lines = heads.where(n == 1).select("file_name", F.col("line").alias("first_line"))
+        obs_headers = heads.where("is_obs_header").select("file_name", F.col("line").alias("obs_header"))
+        layout = places.join(first_lines, "file_name", "left").join(obs_headers, "file_name", "left")
+        layout = persist_small(cls._resolve(layout))
+        widest = layout.where("usable").agg(F.max(F.size("obs_fields"))).first()[0] or 1
         layout_bytes = measured_bytes(layout.select("file_name", *_PER_LINE_LAYOUT))
-        return cls(spark, lines, layout, width, layout_bytes, station_lines)
+        return cls(spark, lines, layout, int(widest), layout_bytes, station_lines)
 
     @staticmethod
     def _resolve(layout: DataFrame) -> DataFrame:
@@ -238,8 +225,8 @@ class ExportCatalog:
         )
         df = df.withColumns(
             {
-                "station_fields": split_header(F.col("station_header")),
-                "obs_fields": split_header(F.col("obs_header")),
+                "station_fields": csv_fields(F.col("station_header")),
+                "obs_fields": csv_fields(F.col("obs_header")),
             }
         )
         df = df.withColumns(
@@ -326,10 +313,25 @@ class ExportCatalog:
         return self.layout.where("usable")
 
     def _with_layout(self, cols: list[str], condition: str) -> DataFrame:
-        small = self.layout.where(condition).select("file_name", *cols)
+        small = self.layout.where(condition).select("file_name", "last_line", *cols)
         # Parsing is the heavy pass: a small input is spread over all cores.
         lines = clean_lines(spread_small_input(self.lines, ["file_name", "line_no"]))
-        return join_small(self.spark, lines, small, "file_name", "inner", self.layout_bytes)
+        return self._join_files(lines, small, ["file_name"], "inner", self.layout_bytes)
+
+    def _join_files(self, lines: DataFrame, small: DataFrame, keys: list[str], how: str, size: int) -> DataFrame:
+        """Join lines with rows of their files, broadcast if they are measured
+        small.  Otherwise both sides are shuffled by file and block of lines, and a
+        second such join finds the lines in place."""
+        if fits_broadcast(self.spark, size):
+            return lines.join(F.broadcast(small.drop("last_line")), keys, how)
+        small = small.withColumn("block", F.explode(F.expr(f"sequence(0L, last_line div {BLOCK_LINES})"))).drop("last_line")
+        small = small.repartition(keys[0], "block")
+        # Lets Spark keep lines in place that lie together by file and block when
+        # a join has the station id as a further key.
+        self.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        same = [f"line.{k} = own.{k}" for k in keys] + [f"line.line_no div {BLOCK_LINES} = own.block"]
+        joined = lines.alias("line").join(small.hint("merge").alias("own"), F.expr(" AND ".join(same)), how)
+        return joined.select("line.*", *[f"own.{c}" for c in small.columns if c not in (*keys, "block")])
 
     # --------------------------------------------------------- station rows
     def station_rows(self, only_usable: bool = False) -> DataFrame:
@@ -346,7 +348,7 @@ class ExportCatalog:
         cond = "has_station_rows"
         cols = [f"st_{r}" for r in LOCATION_ROLES] + [
             "st_utc_offset",
-            "first_blank",
+            "last_line",
             "implicit_id",
             "usable",
             "payload_station_keys",
@@ -354,7 +356,7 @@ class ExportCatalog:
         ]
         small = self.layout.where(cond).select("file_name", *cols)
         df = self.station_lines.join(small, "file_name")
-        df = with_fields(df, self.width)
+        df = with_fields(df)
 
         def fv(role: str) -> Column:
             return field(F.col("fields"), F.col(f"st_{role}"))
@@ -364,6 +366,7 @@ class ExportCatalog:
         texts = df.select(
             F.col("file_name").alias("source_file"),
             "line_no",
+            "last_line",
             "implicit_id",
             "usable",
             "fields",
@@ -381,6 +384,7 @@ class ExportCatalog:
         numbers = texts.select(
             "source_file",
             "line_no",
+            "last_line",
             "implicit_id",
             parse_number(F.col("id_text")).alias("id_number"),
             parse_number(F.col("lat_text")).alias("latitude"),
@@ -397,6 +401,7 @@ class ExportCatalog:
         out = numbers.select(
             "source_file",
             "line_no",
+            "last_line",
             F.when(F.col("implicit_id"), F.lit(0).cast("long"))
             .otherwise(id_from_number(F.col("id_number")))
             .alias("location_id"),
@@ -430,9 +435,7 @@ class ExportCatalog:
         df = self._with_layout(cols, cond).where(
             (F.col("line_no") > F.col("obs_header_line")) & (F.col("line") != "")
         )
-        return with_fields(df, self.width).withColumnRenamed(
-            "file_name", "source_file"
-        )
+        return with_fields(df).withColumnRenamed("file_name", "source_file")
 
     def observation_texts(self, only_usable: bool = False) -> DataFrame:
         """Observation rows as untyped role texts (``location_id, time,
@@ -523,6 +526,7 @@ class ExportCatalog:
         st = st.select(
             "source_file",
             "location_id",
+            "last_line",
             F.col("line_no").alias("station_line_no"),
             "raw_location_hash",
             "latitude",
@@ -532,7 +536,7 @@ class ExportCatalog:
             "timezone_abbreviation",
             *(["station_payload"] if keep_fields else []),
         )
-        return join_small(self.spark, obs, st, ["source_file", "location_id"], "left", st_bytes)
+        return self._join_files(obs, st, ["source_file", "location_id"], "left", st_bytes)
 
     def raw_series(self) -> DataFrame:
         """Observation rows with valid time and a hashed station, each with a
@@ -540,15 +544,15 @@ class ExportCatalog:
         df = self.attached(keep_fields=True).where(
             F.col("observed_at").isNotNull() & F.col("raw_location_hash").isNotNull()
         )
+        keys, fields, numeric = F.col("payload_obs_keys"), F.col("fields"), F.col("payload_obs_num")
         members = [
-            json_member(
-                F.try_element_at(F.col("payload_obs_keys"), F.lit(i)),
-                F.try_element_at(F.col("fields"), F.lit(i)),
-                F.try_element_at(F.col("payload_obs_num"), F.lit(i)),
-            )
-            for i in range(1, self.width + 1)
+            json_member(*[F.try_element_at(c, F.lit(i)) for c in (keys, fields, numeric)])
+            for i in range(1, min(self.widest, UNROLLED) + 1)
         ]
-        payload = json_object(members + [F.nullif(F.col("station_payload"), F.lit(""))])
+        own = F.concat_ws(",", *members)
+        if self.widest > UNROLLED:
+            own = F.when(F.size(keys) > UNROLLED, payload_members(keys, fields, numeric)).otherwise(own)
+        payload = json_object([F.nullif(own, F.lit("")), F.nullif(F.col("station_payload"), F.lit(""))])
         return df.select(
             "source_file",
             "line_no",

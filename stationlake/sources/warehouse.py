@@ -50,6 +50,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """The entries of a folder with their sizes and times of change, as text that
+    differs once any of them does.  One listing; no file is opened."""
+    fs, p = _fs(spark, path)
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p))
+    return re.sub(r"access_time=\d+", "", listed)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
