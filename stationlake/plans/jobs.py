@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import floor_to_day, parse_number, parse_time
 from stationlake.operators import anomalies, facts, metrics, profile, quality, report, stations, upsert
-from stationlake.plans.tables import LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
+from stationlake.plans.tables import LOCATION_LOADS, LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
 from stationlake.session import join_small, work_folder
 from stationlake.sources.exports import ExportCatalog, clean_lines, csv_fields, field, with_fields
 from stationlake.sources.warehouse import scan_metrics_table as _scan_metrics_table
@@ -367,15 +367,23 @@ def metrics_vs_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert.location_history(read_table(spark, data_dir, LOCATION_LOADS), read_table(spark, data_dir, LOCATIONS))
+
+
+def raw_series_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.series_by_station_day(read_table(spark, data_dir, RAW_CLIMATE), read_table(spark, data_dir, LOCATIONS))
+
+
 def upserted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations table as the next load leaves it (no write)."""
     return upsert.upsert_locations(read_table(spark, data_dir, LOCATIONS), conform_locations(spark, data_dir))
 
 
 def resolve_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    locs = upserted_locations(spark, data_dir).select("raw_location_hash", "location_id")
-    raw = transform_raw_series(spark, data_dir)
-    return raw.join(locs, "raw_location_hash").select("source_file", "line_no", "location_id")
+    locs = upserted_locations(spark, data_dir).select("raw_location_hash", F.col("location_id").alias("warehouse_id"))
+    raw = exports(spark, data_dir).raw_series(ids=locs)
+    return raw.select("source_file", "line_no", F.col("warehouse_id").alias("location_id"))
 
 
 def anomalies_with_warehouse_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ EXPORT_LINES = "export_lines"
 LOCATIONS = "locations"
 RAW_CLIMATE = "raw_climate"
 METRICS = "climate_metrics_staging"
+LOCATION_LOADS = "location_loads"
+CLIMATE_METRICS = "climate_metrics"
+RUNS = "etl_runs"
 
 _catalogs: dict[tuple[str, str], tuple[str, ExportCatalog]] = {}
 

@@ -507,10 +507,15 @@ class ExportCatalog:
         st = persist_small(st.drop("usable", "lat_text", "lon_text"))
         return st, measured_bytes(st)
 
-    def attached(self, keep_fields: bool = False, first_file_only: bool = False) -> DataFrame:
+    def attached(
+        self, keep_fields: bool = False, first_file_only: bool = False, ids: DataFrame | None = None
+    ) -> DataFrame:
         """Every observation row of a usable file with its station row of the
         same file and id; station columns are NULL when there is none.
 
+        ``ids`` (``raw_location_hash``, ``warehouse_id``) adds the warehouse's id of
+        each station.  It is put on the station rows, so no line is shuffled for it.
+
         ``first_file_only`` reproduces the original ETL, which de-duplicated
         stations by hash before this join: a station's rows in any file but
         the first (by name) find no station and drop out of the metrics."""
@@ -523,6 +528,8 @@ class ExportCatalog:
                 ["source_file", "line_no"],
                 "left_semi",
             )
+        if ids is not None:
+            st = st.join(ids, "raw_location_hash", "left")
         st = st.select(
             "source_file",
             "location_id",
@@ -535,15 +542,19 @@ class ExportCatalog:
             "timezone",
             "timezone_abbreviation",
             *(["station_payload"] if keep_fields else []),
+            *(["warehouse_id"] if ids is not None else []),
         )
         return self._join_files(obs, st, ["source_file", "location_id"], "left", st_bytes)
 
-    def raw_series(self) -> DataFrame:
+    def raw_series(self, ids: DataFrame | None = None) -> DataFrame:
         """Observation rows with valid time and a hashed station, each with a
-        flat JSON payload of its non-location columns."""
-        df = self.attached(keep_fields=True).where(
+        flat JSON payload of its non-location columns.  With ``ids`` (see
+        :meth:`attached`) only those whose station has one, and with it."""
+        df = self.attached(keep_fields=True, ids=ids).where(
             F.col("observed_at").isNotNull() & F.col("raw_location_hash").isNotNull()
         )
+        if ids is not None:
+            df = df.where(F.col("warehouse_id").isNotNull())
         keys, fields, numeric = F.col("payload_obs_keys"), F.col("fields"), F.col("payload_obs_num")
         members = [
             json_member(*[F.try_element_at(c, F.lit(i)) for c in (keys, fields, numeric)])
@@ -559,6 +570,7 @@ class ExportCatalog:
             "raw_location_hash",
             "observed_at",
             payload.alias("payload"),
+            *(["warehouse_id"] if ids is not None else []),
         )
 
 
