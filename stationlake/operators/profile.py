@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.session import persist_small
 from stationlake.sources.exports import ExportCatalog, field
 
 # Field texts that count as missing values, matched exactly.
@@ -34,6 +35,7 @@ MISSING_WORDS = [
     "nan",
     "null",
 ]
+HEAD = 32  # characters of a value that are counted as they are
 DEFAULT_FRACTION = 0.1
 DEFAULT_SEED = 42
 PROFILE_STATS = ["count", "unique", "top", "freq"]
@@ -70,27 +72,30 @@ def profile_cells(catalog: ExportCatalog, sample: tuple[float, int] | None = Non
 
 
 def profile_columns_from_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """count, unique, top (most frequent, smallest on ties) and freq per
-    column.  Values are counted per ``(column, value)`` with map-side
-    combining, then folded per column with partial aggregates, so neither a
-    hot value nor a column of all-distinct values lands in one task."""
-    counted = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """count, unique, top (most frequent, smallest on ties) and freq per column.
+
+    Values are counted by their first characters and, where longer, a digest, with
+    map-side combining, so long texts are not shuffled and neither a hot value nor a
+    column of all-distinct values lands in one task.  The text of a long winner is
+    looked up afterwards, among the values that begin like it."""
+    value = F.col("value")
+    long = F.char_length(value) > HEAD
+    digest = F.unhex(F.md5(value.cast("binary")))
+    heads = cells.where(value.isNotNull()).withColumns({"head": F.left(value, F.lit(HEAD)), "digest": F.when(long, digest)})
+    counted = heads.groupBy("column_name", "head", "digest").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct((-F.col("n")).alias("k"), "head", F.col("digest").isNotNull().alias("long"))
     stats = counted.groupBy("column_name").agg(
-        F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("k"), F.col("value").alias("v"))).alias("best"),
-    )
-    stats = stats.select(
-        "column_name",
-        "count",
-        "unique",
-        F.col("best.v").alias("top"),
-        (-F.col("best.k")).alias("freq"),
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), F.min(order).alias("best")
     )
+    stats = persist_small(stats.select("column_name", "count", "unique", (-F.col("best.k")).alias("freq"), "best.head", "best.long"))
+    winners = stats.where("long").select("column_name", "head", "freq")
+    if winners.isEmpty():
+        stats = stats.withColumn("top", F.col("head"))
+    else:
+        alike = heads.where("digest IS NOT NULL").join(F.broadcast(winners), ["column_name", "head"])  # a row per column
+        texts = alike.groupBy("column_name", "freq", "digest").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("value"))
+        texts = texts.where("n = freq").groupBy("column_name").agg(F.min("value").alias("text"))
+        stats = stats.join(texts, "column_name", "left").withColumn("top", F.coalesce("text", "head"))
     out = columns.join(stats, "column_name", "left")
     return out.select(
         "column_name",
