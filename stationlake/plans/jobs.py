@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import floor_to_day, parse_number, parse_time
-from stationlake.operators import anomalies, facts, metrics, profile, quality, report, stations, upsert
+from stationlake.operators import anomalies, constraints, facts, metrics, profile, quality, report, stations, upsert
 from stationlake.plans.tables import LOCATION_LOADS, LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
 from stationlake.session import join_small, work_folder
 from stationlake.sources.exports import ExportCatalog, clean_lines, csv_fields, field, with_fields
@@ -375,6 +375,10 @@ def raw_series_by_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.series_by_station_day(read_table(spark, data_dir, RAW_CLIMATE), read_table(spark, data_dir, LOCATIONS))
 
 
+def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.broken_constraints(read_table(spark, data_dir, LOCATIONS), read_table(spark, data_dir, RAW_CLIMATE))
+
+
 def upserted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations table as the next load leaves it (no write)."""
     return upsert.upsert_locations(read_table(spark, data_dir, LOCATIONS), conform_locations(spark, data_dir))

@@ -228,13 +228,65 @@ def test_header_names_and_roles(spark, case):
 
 def test_flat_csv_cells(spark, case):
     d, ex = case
-    want = 0
+    want = {}
     for f, lines in ex.files.items():
-        if not f.endswith(".csv"):
-            continue
-        header = brute.fields(lines[0][1]) or [""]
-        want += len(header) * sum(1 for n, t in lines[1:] if t != "")
-    assert jobs.scan_flat_csv(spark, d).count() == want
+        if f.endswith(".csv"):
+            header = brute.fields(lines[0][1]) or [""]
+            for n, text in lines[1:]:
+                if text != "":
+                    row = brute.fields(text)
+                    want |= {(f, n, k + 1): (name, brute.at(row, k)) for k, name in enumerate(header)}
+    got = {(r.source_file, r.line_no, r.column_position): (r.column_name, r.value) for r in jobs.scan_flat_csv(spark, d).collect()}
+    assert got == want
+
+
+def test_drop_incomplete(spark, case):
+    d, ex = case
+    got = sorted((r.source_file, r.line_no, r.location_id, r.observed_at) for r in jobs.drop_incomplete(spark, d).collect())
+    rows = ex.observation_rows(only_usable=False)
+    assert got == sorted((r["source_file"], r["line_no"], r["location_id"], r["observed_at"]) for r in rows if r["location_id"] is not None and r["observed_at"] is not None)
+
+
+def upserted_ids(d, ex):
+    """Hash to warehouse id after the load: stored ids stay, new hashes follow in byte order."""
+    import pyarrow.parquet as pq
+
+    stored = pq.read_table(os.path.join(d, "locations.parquet")).to_pylist()
+    ids = {s["raw_location_hash"] or brute.coord_hash(s["latitude"], s["longitude"]): s["location_id"] for s in stored}
+    top = max(ids.values())
+    return ids | {h: top + k for k, h in enumerate(sorted(set(brute.transform_locations(ex)) - set(ids)), 1)}
+
+
+def test_resolved_ids(spark, case):
+    d, ex = case
+    ids = upserted_ids(d, ex)
+    got = sorted((r.source_file, r.line_no, r.location_id) for r in jobs.resolve_location_ids(spark, d).collect())
+    assert got == sorted((*place, ids[h]) for place, (h, _, _) in brute.raw_payloads(ex).items())
+
+
+def test_anomalies_by_warehouse_id_and_unusual_days(spark, case):
+    d, ex = case
+    ids, stations, days = upserted_ids(d, ex), brute.transform_locations(ex), brute.daily_anomalies(ex)
+    got = {(r.location_id, r.period_start): r for r in jobs.anomalies_with_warehouse_ids(spark, d).collect()}
+    assert set(got) == {(ids[h], day) for h, day in days}
+    for (h, day), v in days.items():
+        r = got[ids[h], day]
+        values = (r.avg_temperature, r.max_temperature, r.min_temperature, r.total_precipitation, r.location_temp_mean, r.location_temp_std)
+        assert all(close(a, b, 1e-6) for a, b in zip(values, (v["avg"], v["max"], v["min"], v["total"], v["mean"], v["std"]), strict=True)), (h, day)
+    unusual = {(r.raw_location_hash, r.period_start): (r.latitude, r.longitude) for r in jobs.unusual_station_days(spark, d).collect()}
+    assert unusual == {(h, day): (stations[h]["latitude"], stations[h]["longitude"]) for (h, day), v in days.items() if v["flag"]}
+
+
+def test_sample_profile(spark, case):
+    import copy
+    import hashlib
+
+    d, ex = case
+    sampled = copy.copy(ex)
+    chosen = [o for o in ex.observation_rows() if int(hashlib.md5(f"42:{o['source_file']}:{o['line_no']}".encode()).hexdigest()[:8], 16) < 0.1 * 2**32]
+    sampled.observation_rows = lambda only_usable=True: chosen
+    got = {r.column_name: (r["count"], r.unique, r.top, r.freq) for r in jobs.sample_profile(spark, d).collect()}
+    assert got == brute.profile(sampled)
 
 
 def test_location_changes(spark, case):
