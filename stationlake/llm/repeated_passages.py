@@ -1,9 +1,10 @@
 """Passages that occur more than once anywhere in the corpus, cut from the texts.
 
 Every window of ``WINDOW`` words has an anchor, the smallest hash of the short
-word runs in it, so equal windows have equal anchors wherever they stand.  Only
-passages around anchors that repeat are looked at further.  They are the
-reference, dealt into shards by anchor: each shard builds suffix automata of its
+word runs in it, so equal windows have equal anchors wherever they stand.  Where
+all passages around an anchor have one digest, they repeat as a whole.  Only where
+they differ are the words fetched, once for each different passage.  These are
+the reference, dealt into shards by anchor: each shard builds suffix automata of its
 own passages and streams the passages through them for matching statistics.
 Anchors with too many different passages for one task count whole windows by
 digest instead, which gives the same answer.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.storage import join_measured, saved
-from stationlake.llm.words import grams, hash_words, pieces, text_buffer
+from stationlake.llm.words import grams, hash_words, mixed, pieces, powers, text_buffer
 from stationlake.session import spread_small_input
 
 WINDOW = 35
@@ -29,6 +30,10 @@ ANCHOR_WORDS = 12
 SPAN = WINDOW - ANCHOR_WORDS + 1  # windows of a passage, and runs in a window
 SHARD_PASSAGES = 2000  # different passages of one anchor that one task takes
 KEY = ["doc_id", "text_hash"]
+PASSAGE = ["anchor", "digest"]
+BASE = 0x9E3779B97F4A7C15
+#: A place and its repeated windows are one number: the place times this, and a bit for each window.
+BITS = 1 << SPAN
 
 
 def window_anchors(runs: np.ndarray, span: int = SPAN) -> np.ndarray:
@@ -39,9 +44,18 @@ def window_anchors(runs: np.ndarray, span: int = SPAN) -> np.ndarray:
     return np.minimum(runs[: len(runs) - span + width], runs[span - width :])
 
 
+def run_digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A digest of the words from each start to before its end, equal for equal
+    words wherever they stand."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, len(hashes))[: len(hashes)])])
+    back = powers(pow(BASE, -1, 1 << 64), len(hashes))
+    return mixed((total[ends] - total[starts]) * back[starts])
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor: its hash, the first window, how many, and
-    whether it stands there more than once, so that windows may repeat within."""
+    """Runs of windows with one anchor: its hash, a digest of the passage, the first
+    window, how many, and whether the anchor stands there more than once, so that
+    windows may repeat within."""
     for batch in pieces(batches):
         words = hash_words(*text_buffer(batch.column("text")))
         counts = np.diff(words.first) - WINDOW + 1
@@ -63,8 +77,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside = np.minimum((words.first[text[at]] + window[at])[:, None] + near, len(runs_of_words) - 1)
         again = ((runs_of_words[inside] == anchor[at][:, None]) & (near < many[:, None] + SPAN - 1)).sum(axis=1) > 1
         rows = batch.select(KEY).take(pa.array(text[at]))
-        columns = [pa.array(anchor[at].view(np.int64)), pa.array(window[at].astype(np.int32)), pa.array(many.astype(np.int32)), pa.array(again)]
-        yield pa.record_batch([*rows.columns, *columns], names=[*KEY, "anchor", "start", "windows", "again"])
+        begin = words.first[text[at]] + window[at]
+        digest = run_digests(words.hashes, begin, begin + many + WINDOW - 1)
+        columns = [pa.array(anchor[at].view(np.int64)), pa.array(digest.view(np.int64)), pa.array(window[at].astype(np.int32)), pa.array(many.astype(np.int32)), pa.array(again)]
+        yield pa.record_batch([*rows.columns, *columns], names=[*KEY, *PASSAGE, "start", "windows", "again"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,14 +88,13 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         words = hash_words(*text_buffer(batch.column("text")))
         short = (words.hashes >> np.uint64(32)).astype(np.uint32)
-        rows = []
-        for text, (first, wanted) in enumerate(zip(words.first[:-1], batch.column("wanted").to_pylist(), strict=True)):
+        items, found = [], []
+        for first, wanted in zip(words.first[:-1].tolist(), batch.column("wanted").to_pylist(), strict=True):
             for p in wanted:
-                data = short[first + p["start"] : first + p["start"] + p["windows"] + WINDOW - 1].tobytes()
-                rows.append((text, p["start"], p["anchor"], p["again"], xxhash.xxh3_128_digest(data), data))
-        text, *columns = zip(*rows, strict=True)
-        arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()], strict=True)]
-        yield pa.record_batch([*batch.select(KEY).take(pa.array(text)).columns, *arrays], names=[*KEY, "start", "anchor", "again", "passage", "words"])
+                start, windows = divmod(p["place"], BITS)
+                items.append(p["item"])
+                found.append(short[first + start : first + start + windows + WINDOW - 1].tobytes())
+        yield pa.record_batch([pa.array(items, pa.int64()), pa.array(found, pa.binary())], names=["item", "words"])
 
 
 class SuffixAutomaton:
@@ -153,10 +168,10 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in zip(rows, texts, strict=True):
             automaton.add(text, row["copies"])
         automaton.finish()
-        return [(row["passage"], automaton.repeated(text, WINDOW)) for row, text in zip(rows, texts, strict=True)]
+        return [(row["item"], automaton.repeated(text, WINDOW)) for row, text in zip(rows, texts, strict=True)]
 
     def table(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([p for p, _ in found], pa.binary()), pa.array([m for _, m in found], pa.int64())], names=["passage", "repeated"])
+        return pa.record_batch([pa.array([p for p, _ in found], pa.int64()), pa.array([m for _, m in found], pa.int64())], names=["item", "repeated"])
 
     held: list[dict] = []
     for batch in batches:
@@ -178,36 +193,42 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             data = row["words"]
             for k in range(len(data) // 4 - WINDOW + 1):
-                rows.append((row["passage"], 1 << k, row["copies"], xxhash.xxh3_128_digest(data[4 * k : 4 * (k + WINDOW)])))
+                rows.append((row["item"], 1 << k, row["copies"], xxhash.xxh3_128_digest(data[4 * k : 4 * (k + WINDOW)])))
         columns = zip(*rows, strict=True) if rows else [[]] * 4
-        types = [pa.binary(), pa.int64(), pa.int64(), pa.binary()]
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["passage", "bit", "copies", "window"])
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["item", "bit", "copies", "window"])
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """Per text (``doc_id`` and ``text_hash``) with any: ``repeats``, a list of
-    places and bits for the windows from there that occur elsewhere too."""
-    anchors = saved(spread_small_input(documents).mapInArrow(_anchors, "doc_id BIGINT, text_hash BIGINT, anchor BIGINT, start INT, windows INT, again BOOLEAN"), "anchors")
-    several = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 OR again").select("anchor")
-    wanted = anchors.join(several, "anchor").groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "windows", "again")).alias("wanted"))
+    places and, as bits, the windows from there that occur elsewhere too."""
+    anchors = saved(spread_small_input(documents).mapInArrow(_anchors, "doc_id BIGINT, text_hash BIGINT, anchor BIGINT, digest BIGINT, start INT, windows INT, again BOOLEAN"), "anchors")
+    several = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    several = several.where("n > 1 OR again").select("anchor", (F.col("again") | (F.col("low") != F.col("high"))).alias("differ"))
+    hits = saved(anchors.drop("again").join(several, "anchor"), "repeated-anchors")
+
+    # Each different passage is read where it stands first.
+    place = F.struct(*KEY, (F.col("start").cast("long") * BITS + F.col("windows")).alias("place"))
+    distinct = hits.where("differ").groupBy(*PASSAGE).agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
+    distinct = saved(distinct.withColumn("item", F.monotonically_increasing_id()), "different-passages")
+    wanted = distinct.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(F.struct("item", "first.place")).alias("wanted"))
     chosen = join_measured(documents, saved(wanted, "wanted-passages"), KEY)
-    passages = saved(chosen.mapInArrow(_passages, "doc_id BIGINT, text_hash BIGINT, start INT, anchor BIGINT, again BOOLEAN, passage BINARY, words BINARY"), "passages")
-
-    distinct = passages.groupBy("anchor", "passage").agg(F.first("words").alias("words"), F.max("again").alias("again"), F.count(F.lit(1)).alias("copies"))
-    distinct = saved(distinct, "distinct-passages")
-    sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.max("again").alias("again")).where("different > 1 OR again").drop("again")
-    compared = saved(distinct.join(sizes, "anchor"), "compared-passages")
-    every = F.expr(f"shiftleft(1L, int(octet_length(words) div 4) - {WINDOW - 1}) - 1")
-    alone = distinct.where("copies > 1").select("passage", every.alias("repeated"))
+    words = saved(chosen.mapInArrow(_passages, "item BIGINT, words BINARY").dropDuplicates(["item"]), "passages")
+
+    sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"))
+    compared = saved(distinct.select("anchor", "item", "copies").join(sizes, "anchor").join(words, "item"), "compared-passages")
     shards = compared.where(F.col("different") <= SHARD_PASSAGES).repartition("anchor").sortWithinPartitions("anchor")
-    matched = shards.select("anchor", "passage", "words", "copies").mapInArrow(_matched, "passage BINARY, repeated BIGINT")
-    windows = compared.where(F.col("different") > SHARD_PASSAGES).select("passage", "words", "copies")
-    windows = saved(windows.mapInArrow(_windows, "passage BINARY, bit BIGINT, copies BIGINT, window BINARY"), "windows")
+    matched = shards.select("anchor", "item", "words", "copies").mapInArrow(_matched, "item BIGINT, repeated BIGINT")
+    windows = compared.where(F.col("different") > SHARD_PASSAGES).select("item", "words", "copies")
+    windows = saved(windows.mapInArrow(_windows, "item BIGINT, bit BIGINT, copies BIGINT, window BINARY"), "windows")
     twice = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    counted = windows.join(twice, "window").groupBy("passage").agg(F.bit_or("bit").alias("repeated"))
-    found = alone.union(matched).union(counted).groupBy("passage").agg(F.bit_or("repeated").alias("repeated")).where("repeated != 0")
-    rows = join_measured(passages.select(*KEY, "start", "passage"), saved(found, "repeats"), "passage")
-    return saved(rows.groupBy(*KEY).agg(F.collect_set(F.struct("start", "repeated")).alias("repeats")), "text-repeats")
+    counted = windows.join(twice, "window").groupBy("item").agg(F.bit_or("bit").alias("repeated"))
+    found = matched.union(counted).where("repeated != 0").join(distinct.select("item", *PASSAGE), "item").select(*PASSAGE, "repeated")
+
+    whole = hits.where("NOT differ").select(*KEY, "start", F.expr("shiftleft(1L, windows) - 1").alias("repeated"))
+    partly = join_measured(hits.where("differ").select(*KEY, "start", *PASSAGE), saved(found, "repeats"), PASSAGE).select(*KEY, "start", "repeated")
+    rows = whole.union(partly).select(*KEY, (F.col("start").cast("long") * BITS + F.col("repeated")).alias("repeat"))
+    return saved(rows.groupBy(*KEY).agg(F.collect_set("repeat").alias("repeats")), "text-repeats")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -218,15 +239,18 @@ def _cut(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Rec
             totals.append(len(words))
             if repeats:
                 edge = np.zeros(len(words) + WINDOW + SPAN, np.int32)
-                for r in repeats:
-                    starts = r["start"] + np.flatnonzero(r["repeated"] >> np.arange(SPAN) & 1)
+                for repeat in repeats:
+                    start, bits = divmod(repeat, BITS)
+                    starts = start + np.flatnonzero(bits >> np.arange(SPAN) & 1)
                     edge[starts] += 1
                     edge[starts + WINDOW] -= 1
                 words = [word for word, covered in zip(words, np.cumsum(edge).tolist()) if not covered]
             removed.append(totals[-1] - len(words))
             texts.append(b" ".join(words))
         made = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
-        yield pa.record_batch([made[n] if n in made else batch.column(n) for n in names], names=names)
+        others = batch.column("others")
+        made |= {field.name: column for field, column in zip(others.type, others.flatten(), strict=True)}
+        yield pa.record_batch([made[n] for n in names], names=names)
 
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -239,11 +263,11 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     are told apart by id and text, so repeated rows are copies of one another.
     Columns named like the new ones are replaced.
     """
-    kept = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed", "text_hash", "repeats")]
-    keyed = documents.select(*kept).withColumn("text_hash", F.xxhash64("text"))
-    source = keyed.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"), "text_hash", "text")
-    repeats = repeated_windows(source).toDF("_id", "text_hash", "repeats")
-    rows = join_measured(keyed.withColumn("_id", F.coalesce("doc_id", F.lit(-1)).cast("long")), repeats, ["_id", "text_hash"], "left")
-    names = [*kept, "n_words", "n_removed"]
-    schema = rows.select(*kept, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return rows.select(*kept, "repeats").mapInArrow(partial(_cut, names=names), schema)
+    kept = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed")]
+    # The caller's other columns travel in one, so that no name can clash.
+    others = F.struct(*[documents[f"`{c}`"] for c in kept if c.lower() != "text"]).alias("others")
+    keyed = documents.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text", others)
+    rows = join_measured(keyed, repeated_windows(keyed.drop("others")), KEY, "left")
+    names = ["text" if c.lower() == "text" else c for c in kept] + ["n_words", "n_removed"]
+    schema = documents.select(*[documents[f"`{c}`"].alias(n) for c, n in zip(kept, names)], F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    return rows.select("text", "others", "repeats").mapInArrow(partial(_cut, names=names), schema)
