@@ -20,7 +20,7 @@ from stationlake.llm.storage import join_measured, saved
 SMALL = 12  # members of a bucket whose pairs are all compared
 PIVOTS = 4  # members that all others of a larger bucket are compared with first
 BLOCK = 256  # members of a larger bucket, about, that one step compares with as many
-CLOSE = 9  # counts of alike items differ by their sum divided by this at most
+CLOSE = 9.0  # counts of alike items differ by their sum divided by this at most, unless said otherwise
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(several, "bucket"), "buckets")
 
 
-def _close(members: pa.Table) -> pa.Table:
+def _close(members: pa.Table, close: float) -> pa.Table:
     """Pairs of one block, or across two, in different groups with close counts."""
     items, groups, blocks = (members.column(c).to_numpy() for c in ("item", "group_id", "block"))
     counts = np.frombuffer(b"".join(members.column("counts").to_pylist()), np.int32).reshape(len(items), -1)
@@ -58,21 +58,21 @@ def _close(members: pa.Table) -> pa.Table:
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k in range(len(items) - 1):
         others = k + 1 + np.flatnonzero((groups[k + 1 :] != groups[k]) & ((blocks[k + 1 :] != blocks[k]) | (not across)))
-        others = others[CLOSE * np.abs(totals[others] - totals[k]) <= totals[others] + totals[k]]
-        others = others[CLOSE * np.abs(counts[others] - counts[k]).sum(axis=1) <= totals[others] + totals[k]]
+        others = others[close * np.abs(totals[others] - totals[k]) <= totals[others] + totals[k]]
+        others = others[close * np.abs(counts[others] - counts[k]).sum(axis=1) <= totals[others] + totals[k]]
         left.append(np.minimum(items[others], items[k]))
         right.append(np.maximum(items[others], items[k]))
     return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
 
-def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], counts: DataFrame, full: int = SMALL) -> DataFrame:
+def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], counts: DataFrame, full: int = SMALL, close: float = CLOSE) -> DataFrame:
     """Groups of the items (whole numbers) in ``buckets``: ``item``, ``group_id``.
 
     ``linked`` takes distinct pairs ``a`` < ``b`` and returns those that are
     alike.  Any two alike items that share a bucket are in one group, however
     large the bucket is.  ``counts`` has for each ``item`` how many of its parts
     fall into each of some classes, as 32-bit integers; those of alike items
-    must differ by a ninth of their sum at most.  Items without a link are not
+    must differ by their sum divided by ``close`` at most.  Items without a link are not
     in the result.
     """
     small, large = buckets.where(F.col("members") <= full), buckets.where(F.col("members") > full)
@@ -93,6 +93,6 @@ def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
     placed = members.withColumn("blocks", blocks).withColumn("block", F.expr("int(pmod(xxhash64(item), blocks))"))
     placed = placed.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).join(crowd, "item")
     placed = placed.select("bucket", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "item", "group_id", "block", "counts")
-    close = placed.groupBy("bucket", "one", "two").applyInArrow(_close, "a BIGINT, b BIGINT")
-    found = saved(linked(saved(close.distinct(), "close-pairs")), "more-links")
+    pairs = placed.groupBy("bucket", "one", "two").applyInArrow(lambda members: _close(members, close), "a BIGINT, b BIGINT")
+    found = saved(linked(saved(pairs.distinct(), "close-pairs")), "more-links")
     return saved(components(links.union(found)), "groups")
