@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import floor_to_day, parse_number, parse_time
-from stationlake.operators import anomalies, constraints, facts, metrics, profile, quality, report, stations, upsert
+from stationlake.operators import anomalies, constraints, facts, metrics, neighbours, profile, quality, report, stations, upsert
 from stationlake.plans.tables import LOCATION_LOADS, LOCATIONS, METRICS, RAW_CLIMATE, exports, read_table, table_path
 from stationlake.session import join_small, work_folder
 from stationlake.sources.exports import ExportCatalog, clean_lines, csv_fields, field, with_fields
@@ -238,6 +238,11 @@ def unusual_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def anomaly_neighbour_check(spark: SparkSession, data_dir: str, nearest: int = neighbours.NEIGHBOURS) -> DataFrame:
+    """Flagged station-days beside the scores of the nearest other stations."""
+    return neighbours.neighbour_check(daily_anomalies(spark, data_dir), transform_locations(spark, data_dir), nearest)
+
+
 # ---------------------------------------------------------------- profile
 
 
