@@ -2,8 +2,10 @@
 
 Lines are normalised (ASCII letters to lower case, digits to 0, punctuation and
 white space to one space).  Equal ones are one item.  Longer lines get min-wise
-hashes of their words; each agrees in two lines with the Jaccard similarity of
-their words.  Bands of them are the join keys, and lines that share one are
+hashes of their words, or of their letters if they have few words; each agrees in two
+lines with the Jaccard similarity of these.  Bands of them are the join keys.  Shorter
+lines are cut into one piece more than the edits they may differ in, so that alike
+ones surely have a piece in common, which is their key.  Lines that share a key are
 compared by the edit distance of their texts.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from string import punctuation
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,11 +25,15 @@ from pyspark.sql.types import StringType
 from stationlake.llm.edits import within_edits
 from stationlake.llm.grouping import linked_groups, shared_buckets
 from stationlake.llm.storage import join_measured, saved, with_results
-from stationlake.llm.words import grams, hash_words, mixed, pieces, runs_hashed, text_buffer
+from stationlake.llm.words import BLANK, grams, hash_words, mixed, pieces, runs_hashed, text_buffer
 from stationlake.session import spread_small_input
 
 SIMILARITY = 0.9
-LEAST_WORDS = 8  # shorter lines are only matched when equal
+SHORT = 80  # lines with fewer letters are matched by their pieces
+SHORT_TOO = 90  # so are those that may be alike to one of them
+LEAST_WORDS = 8  # longer lines with fewer words are matched by their letters
+FEW_WORDS = 16  # so are those that may be alike to one of them
+LETTERS = 4  # neighbouring ones that count as a word there
 BANDS, BAND_PLACES = 12, 7  # 0.6 % of lines with 3 of 40 words changed share none
 COMPARED = 64  # lines with one key that are all compared with one another
 PAIR_BITS = 8  # of the class of two neighbouring letters
@@ -50,8 +57,64 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (grams(least.reshape(-1), BAND_PLACES)[::BAND_PLACES] >> np.uint64(32)).astype(np.uint32).reshape(-1, BANDS)
 
 
+def letter_keys(texts: list[str]) -> np.ndarray:
+    """As :func:`band_keys`, from the neighbouring letters of each text (``LETTERS`` at least)."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
+    counts = sizes - LETTERS + 1
+    return band_keys(grams(letters, LETTERS)[np.flatnonzero(left >= LETTERS)], np.cumsum(counts) - counts)
+
+
+def allowed_edits(letters: int) -> int:
+    """Of two alike lines, the longer with so many letters."""
+    return int((1 - SIMILARITY) * letters + 1e-6)
+
+
+def piece_keys(text: str) -> set[int]:
+    """Keys of which any two alike lines share one.
+
+    The shorter line is cut into one piece more than there may be edits, so one piece
+    is in the longer line too, moved by no more than the edits on either side of it.
+    With one edit, both lines have a text in common that lacks one letter at most."""
+    data, size = text.encode("utf-32-le"), len(text)
+    keys, longest = set(), size
+    while longest + 1 - size <= allowed_edits(longest + 1):
+        longest += 1
+    for edits in range(allowed_edits(size), allowed_edits(longest) + 1):
+        if edits == 1:
+            keys.add(1 << 40 | crc32(data))
+            keys.update(1 << 40 | crc32(data[: 4 * k] + data[4 * k + 4 :]) for k in range(size))
+        if edits < 2:
+            continue
+        own = edits == allowed_edits(size)  # then it may be the longer one
+        for other in range(size - edits if own else size, size + 1):
+            moved = size - other
+            for k in range(edits + 1):
+                begin, end = other * k // (edits + 1), other * (k + 1) // (edits + 1)
+                first, last = max(begin - k, begin + moved - edits + k, 0), min(begin + k, begin + moved + edits - k, size - end + begin)
+                kind = (1 << 20 | other << 10 | edits << 5 | k) << 32
+                if not own:
+                    first = last = begin
+                keys.update(kind | crc32(data[4 * at : 4 * (at + end - begin)]) for at in range(first, last + 1))
+    return keys
+
+
+def _text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of short lines and of those with few words."""
+    for batch in pieces(batches, "own_text", COUNTED_BYTES):
+        texts, items = batch.column("own_text").to_pylist(), batch.column("item").to_numpy()
+        found = [piece_keys(text) if len(text) < SHORT_TOO else () for text in texts]
+        few = [k for k, text in enumerate(texts) if len(text) >= SHORT and text.count(" ") < FEW_WORDS - 1]
+        bands = letter_keys([texts[k] for k in few]).astype(np.int64) + (np.arange(BANDS, 2 * BANDS) << 32)
+        buckets = np.concatenate([np.array([key for keys in found for key in keys], np.int64), bands.reshape(-1)])
+        owners = np.concatenate([np.repeat(items, [len(keys) for keys in found]), np.repeat(items[few], BANDS)])
+        yield pa.record_batch([pa.array(buckets), pa.array(owners)], names=["bucket", "item"])
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line with words: its place, a digest and, for long ones, a key for each band."""
+    """Each line with words: its place, a digest and, for long ones, a key for each band,
+    for short ones and those with few words the normalised text."""
     for batch in pieces(batches):
         data, offsets = text_buffer(batch.column("text"))
         breaks = np.flatnonzero(data == ord("\n"))
@@ -59,13 +122,19 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.diff(np.searchsorted(breaks, offsets)) + 1
         text = np.repeat(np.arange(len(held)), held)
         line = np.arange(len(text)) - np.repeat(np.cumsum(held) - held, held)
-        words = hash_words(NORMAL[data], np.append(starts, len(data)))
+        normal, edges = NORMAL[data], np.append(starts, len(data))
+        words = hash_words(normal, edges)
         counts = np.diff(words.first)
         own = np.flatnonzero(counts)
         first = words.first[own]
         digests = np.stack([runs_hashed(words.hashes, first, base) for base in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)], axis=1)
-        long = counts[own] >= LEAST_WORDS
+        begun = np.append(0, np.cumsum(~BLANK[normal] & (normal & 0xC0 != 0x80)))  # letters, without later bytes of one
+        letters = (np.diff(begun[edges]) + counts - 1)[own]
+        long = (letters >= SHORT) & (counts[own] >= LEAST_WORDS)
         keys = band_keys(words.hashes, first)[long]
+        texts = [None] * len(own)
+        for k in np.flatnonzero((letters < SHORT_TOO) | (counts[own] < FEW_WORDS)):
+            texts[k] = b" ".join(normal[edges[own[k]] : edges[own[k] + 1]].tobytes().split()).decode(errors="replace")
         ends = np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32)
         yield pa.record_batch(
             [
@@ -73,8 +142,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(line[own].astype(np.int32)),
                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(own), [None, pa.py_buffer(digests.tobytes())]).cast(pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int32))),
+                pa.array(texts, pa.string()),
             ],
-            names=["doc_id", "line", "digest", "bands"],
+            names=["doc_id", "line", "digest", "bands", "own_text"],
         )
 
 
@@ -142,13 +212,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Lines without words are never removed.
     """
     source = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    lines = saved(spread_small_input(source).mapInArrow(_lines, "doc_id BIGINT, line INT, digest BINARY, bands ARRAY<INT>"), "lines")
+    lines = saved(spread_small_input(source).mapInArrow(_lines, "doc_id BIGINT, line INT, digest BINARY, bands ARRAY<INT>, own_text STRING"), "lines")
     place = F.struct("doc_id", "line")
-    distinct = lines.groupBy("digest").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+    kept = [F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.first("own_text").alias("own_text")]
+    distinct = lines.groupBy("digest").agg(*kept)
     distinct = saved(distinct.withColumn("item", F.monotonically_increasing_id()), "distinct-lines")
 
     keys = distinct.select(F.posexplode("bands").alias("band", "key"), "item")
-    buckets = shared_buckets(keys.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket"), "item"))
+    keys = keys.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket"), "item")
+    others = distinct.where("own_text IS NOT NULL").select("item", "own_text").mapInArrow(_text_keys, "bucket BIGINT, item BIGINT")
+    buckets = shared_buckets(saved(keys.union(others), "line-keys"))
     wanted = join_measured(distinct.select("item", "place"), saved(buckets.select("item").distinct(), "bucket-items"), "item", "left_semi")
     wanted = wanted.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("item", F.col("place.line").alias("line"))).alias("wanted"))
     texts = join_measured(source, saved(wanted, "wanted-lines"), "doc_id").select("text", "wanted").mapInArrow(_picked, "item BIGINT, line_text STRING")

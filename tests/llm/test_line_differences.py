@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from stationlake.llm.edits import within_edits
-from stationlake.llm.fuzzy_lines import letter_pairs
+from stationlake.llm.fuzzy_lines import SHORT, allowed_edits, letter_keys, letter_pairs, piece_keys, repeated_lines
 
 
 def distance(a, b):
@@ -44,3 +44,32 @@ def test_letter_pairs():
     assert counts.sum(axis=1).tolist() == [len(t) for t in texts]
     assert (counts == np.concatenate([letter_pairs([t]) for t in texts])).all()
     assert letter_pairs([""]).sum() == 0
+
+
+def test_alike_short_lines_share_a_key():
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = draw.choices("abcdefghijklmnopqrstuvwxyzé日 ", k=draw.randint(9, SHORT - 1))
+        changed = list(text)
+        for _ in range(allowed_edits(len(text) + 1)):
+            at = draw.randint(0, len(changed))
+            changed[at : at + draw.randint(0, 1)] = draw.choices("xyz", k=draw.randint(0, 1))
+        if distance(text, changed) <= allowed_edits(max(len(text), len(changed))):
+            assert piece_keys("".join(text)) & piece_keys("".join(changed))
+
+
+def test_letter_keys_do_not_depend_on_other_lines():
+    texts = ["abcdefgh", "日本語の文章", "abcdefgh"]
+    assert (letter_keys(texts) == np.concatenate([letter_keys([t]) for t in texts])).all() and not len(letter_keys([]))
+
+
+def test_short_lines_with_few_edits_are_removed(spark):
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made up for the test: three to eight words, a letter of every second word changed.
+    lines = [["".join(draw.choices(letters, k=draw.randint(6, 9))) for _ in range(3 + n % 6)] for n in range(160)]
+    edited = [[("é" + w[1:]) if k % 2 else w for k, w in enumerate(line)] for line in lines]
+    one = ["".join(draw.choices(letters, k=14)) + " " + " ".join("".join(draw.choices(letters, k=13)) for _ in range(6))]
+    rows = [(1, "\n".join([*map(" ".join, lines), *one])), (2, "\n".join([*map(" ".join, edited), one[0][:40] + "é" + one[0][41:]]))]
+    removed = {r.doc_id: r.removed_lines for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert removed == {2: list(range(161))}
