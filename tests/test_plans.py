@@ -1,12 +1,16 @@
 """Physical plans: broadcasts where sizes are measured, no Python in the
 row path, pruned scans and map-side aggregation."""
 
+import contextlib
+import io
 import os
+import re
 
 import pytest
 
 from conftest import data_root
 from stationlake.plans import jobs
+from stationlake.sources.exports import ExportCatalog
 
 
 def plan_of(df) -> str:
@@ -49,3 +53,22 @@ def test_label_filter_reaches_the_scan(spark, d):
 def test_daily_aggregation_is_partial_before_shuffle(spark, d):
     plan = plan_of(jobs.daily_temperature_stats(spark, d))
     assert "partial_avg" in plan or "partial_sum" in plan
+
+
+def test_payloads_run_as_compiled_code(spark):
+    """Java runs methods over 8,000 bytes without compiling them, many times slower."""
+    names = [f"extra_{k}" for k in range(20)]
+    text = ["location_id,latitude,longitude", "0,1.5,2.5", "", ",".join(["location_id", "time", "temperature", *names]), "0,2024-01-01T00:00,1.50" + ",a" * 20]
+    lines = spark.createDataFrame([("wide.csv", k, t) for k, t in enumerate(text, 1)], "file_name string, line_no long, text string")
+    series = ExportCatalog.from_lines(lines).raw_series()
+    assert series.first().payload == '{"time":"2024-01-01T00:00","temperature":1.5,' + ",".join(f'"{n}":"a"' for n in names) + "}"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            series.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) < 8000
