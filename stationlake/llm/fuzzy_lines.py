@@ -31,6 +31,7 @@ from stationlake.session import spread_small_input
 SIMILARITY = 0.9
 SHORT = 80  # lines with fewer letters are matched by their pieces
 SHORT_TOO = 90  # so are those that may be alike to one of them
+LENGTHS = 5  # so many lengths of short lines are cut alike
 LEAST_WORDS = 8  # longer lines with fewer words are matched by their letters
 FEW_WORDS = 16  # so are those that may be alike to one of them
 LETTERS = 4  # neighbouring ones that count as a word there
@@ -71,12 +72,29 @@ def allowed_edits(letters: int) -> int:
     return int((1 - SIMILARITY) * letters + 1e-6)
 
 
-def piece_keys(text: str) -> set[int]:
-    """Keys of which any two alike lines share one.
+def _pieces(edits: int, low: int, size: int) -> Iterator[tuple[int, int, int]]:
+    """Number, beginning and end of ``edits + 1`` pieces, ``low`` letters in all, of a line
+    of ``size`` letters.  The first half lies at its beginning, the others at its end, so
+    lines of several lengths have the same pieces."""
+    for k in range(edits + 1):
+        begin, end = low * k // (edits + 1), low * (k + 1) // (edits + 1)
+        moved = 0 if 2 * k <= edits else size - low
+        yield k, begin + moved, end + moved
+
+
+def _low(size: int, edits: int) -> int:
+    """The length whose pieces a line has as the shorter of two that may differ by so many edits."""
+    return max(size // LENGTHS * LENGTHS, int(edits * SIMILARITY / (1 - SIMILARITY)))
+
+
+def _key(edits: int, low: int, piece: int, text: bytes) -> int:
+    return (1 << 20 | low << 10 | edits << 5 | piece) << 32 | crc32(text)
+
 
-    The shorter line is cut into one piece more than there may be edits, so one piece
-    is in the longer line too, moved by no more than the edits on either side of it.
-    With one edit, both lines have a text in common that lacks one letter at most."""
+def own_keys(text: str) -> set[int]:
+    """Keys of the pieces of a line, for each number of edits that a line of its length
+    or a longer one may need.  With one edit, both lines have a text in common that
+    lacks one letter at most."""
     data, size = text.encode("utf-32-le"), len(text)
     keys, longest = set(), size
     while longest + 1 - size <= allowed_edits(longest + 1):
@@ -85,31 +103,45 @@ def piece_keys(text: str) -> set[int]:
         if edits == 1:
             keys.add(1 << 40 | crc32(data))
             keys.update(1 << 40 | crc32(data[: 4 * k] + data[4 * k + 4 :]) for k in range(size))
-        if edits < 2:
-            continue
-        own = edits == allowed_edits(size)  # then it may be the longer one
-        for other in range(size - edits if own else size, size + 1):
-            moved = size - other
-            for k in range(edits + 1):
-                begin, end = other * k // (edits + 1), other * (k + 1) // (edits + 1)
-                first, last = max(begin - k, begin + moved - edits + k, 0), min(begin + k, begin + moved + edits - k, size - end + begin)
-                kind = (1 << 20 | other << 10 | edits << 5 | k) << 32
-                if not own:
-                    first = last = begin
-                keys.update(kind | crc32(data[4 * at : 4 * (at + end - begin)]) for at in range(first, last + 1))
+        elif edits:
+            low = _low(size, edits)
+            keys.update(_key(edits, low, k, data[4 * begin : 4 * end]) for k, begin, end in _pieces(edits, low, size))
+    return keys
+
+
+def piece_keys(text: str) -> set[int]:
+    """Keys of which any two alike lines share one, which is an own key of the shorter.
+
+    The shorter line has one piece more than there may be edits.  So for some piece ``k``
+    there is no edit in it, ``k`` before it and no more than the others after it: it is in
+    the longer line too, moved by no more than the edits between it and its end of the line."""
+    data, size = text.encode("utf-32-le"), len(text)
+    keys, edits = own_keys(text), allowed_edits(size)
+    if edits < 2:
+        return keys
+    for low in {_low(other, edits) for other in range(size - edits, size + 1)}:
+        others = [other for other in range(size - edits, size + 1) if _low(other, edits) == low]
+        least, most = size - others[-1], size - others[0]  # letters more than the shorter line has
+        for k, begin, end in _pieces(edits, low, size):
+            after = edits - k
+            first, last = (max(-k, least - after), min(k, most + after)) if 2 * k <= edits else (max(-after, -k - most), min(after, k - least))
+            places = range(max(begin + first, 0), min(begin + last, size - end + begin) + 1)
+            keys.update(_key(edits, low, k, data[4 * at : 4 * (at + end - begin)]) for at in places)
     return keys
 
 
 def _text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of short lines and of those with few words."""
+    """The keys of short lines and of those with few words, and which are ``own`` ones."""
     for batch in pieces(batches, "own_text", COUNTED_BYTES):
         texts, items = batch.column("own_text").to_pylist(), batch.column("item").to_numpy()
         found = [piece_keys(text) if len(text) < SHORT_TOO else () for text in texts]
         few = [k for k, text in enumerate(texts) if len(text) >= SHORT and text.count(" ") < FEW_WORDS - 1]
         bands = letter_keys([texts[k] for k in few]).astype(np.int64) + (np.arange(BANDS, 2 * BANDS) << 32)
         buckets = np.concatenate([np.array([key for keys in found for key in keys], np.int64), bands.reshape(-1)])
+        own = [key in mine for text, keys in zip(texts, found, strict=True) if keys for mine in [own_keys(text)] for key in keys]
         owners = np.concatenate([np.repeat(items, [len(keys) for keys in found]), np.repeat(items[few], BANDS)])
-        yield pa.record_batch([pa.array(buckets), pa.array(owners)], names=["bucket", "item"])
+        own = np.concatenate([np.array(own, bool), np.ones(bands.size, bool)])
+        yield pa.record_batch([pa.array(buckets), pa.array(owners), pa.array(own)], names=["bucket", "item", "own"])
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +251,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     distinct = saved(distinct.withColumn("item", F.monotonically_increasing_id()), "distinct-lines")
 
     keys = distinct.select(F.posexplode("bands").alias("band", "key"), "item")
-    keys = keys.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket"), "item")
-    others = distinct.where("own_text IS NOT NULL").select("item", "own_text").mapInArrow(_text_keys, "bucket BIGINT, item BIGINT")
-    buckets = shared_buckets(saved(keys.union(others), "line-keys"))
+    keys = keys.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket"), "item", F.lit(True).alias("own"))
+    others = distinct.where("own_text IS NOT NULL").select("item", "own_text").mapInArrow(_text_keys, "bucket BIGINT, item BIGINT, own BOOLEAN")
+    buckets = shared_buckets(keys.union(others))
     wanted = join_measured(distinct.select("item", "place"), saved(buckets.select("item").distinct(), "bucket-items"), "item", "left_semi")
     wanted = wanted.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("item", F.col("place.line").alias("line"))).alias("wanted"))
     texts = join_measured(source, saved(wanted, "wanted-lines"), "doc_id").select("text", "wanted").mapInArrow(_picked, "item BIGINT, line_text STRING")

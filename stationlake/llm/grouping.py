@@ -45,9 +45,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets with two items at least, and how many ``members`` it has."""
-    several = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return saved(buckets.join(several, "bucket"), "buckets")
+    """The rows of buckets with two items at least, and how many ``members`` it has.
+
+    Rows may say whether the bucket is the item's ``own``.  Two items to which it is not
+    need no comparison, so buckets that are nobody's own are left out.  The rows are
+    shuffled once, for the count and for the join with it."""
+    rows = buckets if "own" in buckets.columns else buckets.withColumn("own", F.lit(True))
+    rows = rows.repartition("bucket")
+    found = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("item").alias("low"), F.max("item").alias("high"), F.max("own").alias("owned"))
+    return saved(rows.join(found.where("low < high AND owned").select("bucket", "members"), "bucket"), "buckets")
 
 
 def _close(members: pa.Table, close: float) -> pa.Table:
@@ -72,11 +78,14 @@ def linked_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
     alike.  Any two alike items that share a bucket are in one group, however
     large the bucket is.  ``counts`` has for each ``item`` how many of its parts
     fall into each of some classes, as 32-bit integers; those of alike items
-    must differ by their sum divided by ``close`` at most.  Items without a link are not
+    must differ by their sum divided by ``close`` at most.  Small buckets may say which
+    items they are the ``own`` of, see :func:`shared_buckets`.  Items without a link are not
     in the result.
     """
     small, large = buckets.where(F.col("members") <= full), buckets.where(F.col("members") > full)
-    pairs = small.select("bucket", F.col("item").alias("a")).join(small.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
+    own = F.col("own") if "own" in buckets.columns else F.lit(True)
+    left, right = (small.select("bucket", F.col("item").alias(name), own.alias(f"own_{name}")) for name in ("a", "b"))
+    pairs = left.join(right, "bucket").where("a < b AND (own_a OR own_b)").select("a", "b")
     chosen = large.groupBy("bucket").agg(*[F.min_by("item", F.xxhash64("item", F.lit(k))).alias(f"item_{k}") for k in range(PIVOTS)])
     pivots = chosen.select("bucket", F.explode(F.array(*[f"item_{k}" for k in range(PIVOTS)])).alias("other"))
     tested = large.join(pivots, "bucket").where("item != other").select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from stationlake.llm.edits import within_edits
-from stationlake.llm.fuzzy_lines import SHORT, allowed_edits, letter_keys, letter_pairs, piece_keys, repeated_lines
+from stationlake.llm.fuzzy_lines import SHORT, allowed_edits, letter_keys, letter_pairs, own_keys, piece_keys, repeated_lines
 
 
 def distance(a, b):
@@ -58,6 +58,15 @@ def test_alike_short_lines_share_a_key():
             assert piece_keys("".join(text)) & piece_keys("".join(changed))
 
 
+def test_short_lines_need_few_keys():
+    draw = random.Random(8)
+    for size in range(10, SHORT):
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
+        assert len(piece_keys(text)) <= 100
+        for changed in (text[1:], text[:-1], text[: size // 2] + text[size // 2 + 1 :]):
+            assert own_keys(changed) & piece_keys(text)
+
+
 def test_letter_keys_do_not_depend_on_other_lines():
     texts = ["abcdefgh", "日本語の文章", "abcdefgh"]
     assert (letter_keys(texts) == np.concatenate([letter_keys([t]) for t in texts])).all() and not len(letter_keys([]))
