@@ -9,6 +9,7 @@ import re
 import pytest
 
 from conftest import data_root
+from stationlake.operators import quality
 from stationlake.plans import jobs
 from stationlake.sources.exports import ExportCatalog
 
@@ -72,3 +73,15 @@ def test_payloads_run_as_compiled_code(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
     assert sizes and max(sizes) < 8000
+
+
+@pytest.fixture(scope="module")
+def repeating(spark):
+    texts = ["latitude,longitude", "10.0,20.0", "", "time,temperature_2m", "2024-01-01T00:00,1.0", "2024-01-01T00:00,1.0", "2024-01-01T01:00,x"]
+    return ExportCatalog.from_lines(spark.createDataFrame([("a.csv", k, t) for k, t in enumerate(texts, 1)], "file_name string, line_no long, text string"))
+
+
+def test_repeated_lines_are_counted_without_holding_every_digest(repeating):
+    df = quality.file_quality_summary(repeating)
+    assert [(r.observation_rows, r.bad_temperature, r.repeated_lines) for r in df.collect()] == [(3, 1, 1)]
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*digest", plan_of(df))
