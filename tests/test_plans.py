@@ -85,3 +85,10 @@ def test_repeated_lines_are_counted_without_holding_every_digest(repeating):
     df = quality.file_quality_summary(repeating)
     assert [(r.observation_rows, r.bad_temperature, r.repeated_lines) for r in df.collect()] == [(3, 1, 1)]
     assert not re.search(r"Aggregate\(keys=\[[^\]]*digest", plan_of(df))
+
+
+def test_readings_without_copies_are_left_out_before_distinct_counts(repeating):
+    df = quality.duplicate_observations(repeating)
+    assert [(r.row_count, r.file_count, r.temperature_values) for r in df.collect()] == [(2, 1, 1)]
+    plan = plan_of(df)
+    assert plan.index("Expand") < plan.index("Window")  # later steps are printed first
