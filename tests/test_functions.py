@@ -87,6 +87,13 @@ def test_parse_number(spark, text, value):
     assert r.v == value
 
 
+def test_parse_number_reads_each_text_once(spark, capsys):
+    df = spark.createDataFrame([("-1e999",), ("2",)], "t string").select(parse_number("t").alias("v"))
+    assert [r.v for r in df.collect()] == [None, 2.0]
+    df.explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 1
+
+
 def test_parse_id(spark):
     rows = spark.createDataFrame([("3",), ("3.0",), ("3.5",), ("x",), (" 7 ",)], "t string").select(
         parse_id("t").alias("v")
