@@ -16,17 +16,15 @@ from string import punctuation
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stationlake.llm.edits import within_edits
 from stationlake.llm.grouping import linked_groups, shared_buckets
 from stationlake.llm.storage import join_measured, saved, with_results
 from stationlake.llm.words import BLANK, grams, hash_words, mixed, pieces, runs_hashed, text_buffer
-from stationlake.session import spread_small_input
+from stationlake.session import computed_once, spread_small_input
 
 SIMILARITY = 0.9
 SHORT = 80  # lines with fewer letters are matched by their pieces
@@ -223,19 +221,6 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(close))
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
-    """The text without the lines at the places ``removed``."""
-    out = []
-    for own, places in zip(text, removed, strict=True):
-        if places is None or own is None:
-            out.append(own)
-        else:
-            gone = set(places)
-            out.append("\n".join([line for k, line in enumerate(own.split("\n")) if k not in gone]))
-    return pd.Series(out, dtype=object)
-
-
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``removed_lines`` (places from 0) of documents that lose any.
 
@@ -280,4 +265,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     same lines.  ``removed_lines`` replaces a column of that name.
     """
     found = with_results(documents, repeated_lines(documents))
-    return found.withColumn("text", _without("text", "removed_lines"))
+    changed = F.col("text").isNotNull() & F.col("removed_lines").isNotNull()
+    split = found.withColumn("_lines", computed_once(F.when(changed, F.split("text", "\n", -1))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed_lines")
+    text = F.array_join(F.transform(kept, lambda place: F.get("_lines", place)), "\n")
+    return split.withColumn("text", F.when(F.col("_lines").isNotNull(), text).otherwise(F.col("text"))).drop("_lines")

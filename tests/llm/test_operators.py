@@ -175,6 +175,12 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
     assert drop_repeated_lines(nothing).isEmpty()
 
 
+def test_lines_are_taken_out_of_texts_without_python(spark):
+    found = drop_repeated_lines(spark.createDataFrame([(1, "one line\n"), (2, "one line\n\nother\n"), (3, "\n")], "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in found.collect()} == {(1, "one line\n"), (2, "\nother\n"), (3, "\n")}
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_with_changed_words_are_removed(spark):
     lines = [[random.Random(k).choice(LEXICON) for k in range(40 * n, 40 * n + 14 + n % 30)] for n in range(90)]
     edited = [[("other" if i in range(3, 3 + (len(line) > 30) + 1) else w) for i, w in enumerate(line)] for line in lines]
